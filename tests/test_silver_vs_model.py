@@ -1,0 +1,48 @@
+"""Bronze -> silver on the stored bronze tables, compared row by row with the plain model."""
+
+import os
+
+import pytest
+
+from taskgrid.config import SILVER_COLUMNS
+from taskgrid.plans.silver import annotate, quality_issues, silver_from_annotated
+from taskgrid.sources.bronze_store import replay_bronze
+from tests.plain_model import build_doc
+
+
+def _bronze_docs(bronze):
+    docs = {}
+    for r in bronze.orderBy("doc_id", "row_ord").collect():
+        d = r.asDict()
+        d["present_fields"] = list(d["present_fields"])
+        docs.setdefault(d["doc_id"], []).append(d)
+    return docs
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
+def test_silver_matches_model(spark, data_dir, folder):
+    path = os.path.join(data_dir, folder, "bronze_store.parquet")
+    if folder == "odd":
+        path = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd", "bronze_store.parquet") if not os.path.exists(
+            os.path.join(data_dir, "odd")
+        ) else os.path.join(data_dir, "odd", "bronze_store.parquet")
+    bronze = replay_bronze(spark.read.parquet(path))
+    docs = _bronze_docs(bronze)
+    rows = annotate(bronze)
+    got = {(r["doc_id"], r["row_ord"]): r.asDict() for r in silver_from_annotated(rows).collect()}
+    want, want_issues = {}, []
+    for doc_rows in docs.values():
+        _, tasks, issues = build_doc(doc_rows)
+        for t in tasks:
+            want[(t["doc_id"], t["row_ord"])] = t
+        want_issues.extend(issues)
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        for c in SILVER_COLUMNS:
+            assert g[c] == w[c], (k, c, g[c], w[c])
+    got_issues = sorted(
+        (tuple(r) for r in quality_issues(rows).select("doc_id", "kind", "row_ord", "code", "detail").collect()),
+        key=repr,
+    )
+    assert got_issues == sorted(want_issues, key=repr)
