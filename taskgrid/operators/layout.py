@@ -259,3 +259,11 @@ def sheet_records(text_cells: DataFrame, header: DataFrame) -> DataFrame:
         *[F.max(F.when(F.col("field") == F.lit(f), F.col("text_out"))).alias(f) for f in FIELDS],
     )
     return running_count(g, CELL_KEY, ["row_idx"], F.lit(True), "row_ord", position_col="row_idx")
+
+
+# DuckDB statement of filter_table_shape over the pdf_tables view.
+FILTER_TABLE_SHAPE_SQL = """
+SELECT DISTINCT upload_id, page, tbl, len(grid[1]) AS n_cols
+FROM pdf_tables
+WHERE len(grid) >= 1 AND grid[1] IS NOT NULL AND len(grid[1]) >= 4
+"""

@@ -35,9 +35,9 @@ def annotate(
 ) -> DataFrame:
     """All bronze rows with the chosen scheme, paths, flags and resolved values.
 
-    ``candidates`` are the schemes detection chooses from (default: ``profiles``). ``forced`` is an
-    optional (doc_id, profile) table: those documents use that scheme instead of detection, and
-    only they are processed. Schemes must already be supported (see outline.split_supported).
+    ``candidates`` are the schemes detection chooses from (default: the built-in schemes among
+    ``profiles``). ``forced`` is an optional (doc_id, profile) table: only those documents are
+    processed, each with its named scheme (null: detection); unknown names give no rows. Schemes must already be supported (see outline.split_supported).
 
     Columns added: profile, joiner, keep_parents, deliverable_field, has_deliverable_col, path
     (after flat numbering and deduplication), orig_path, is_renamed, has_children, is_label,
@@ -48,16 +48,22 @@ def annotate(
     lineage of this long chain of joins and windows.
     """
     profiles = list(profiles)
-    candidates = list(candidates) if candidates is not None else profiles
+    if candidates is None:
+        builtin = {p.name for p in BUILTIN_PROFILES}
+        candidates = [p for p in profiles if p.name in builtin] or profiles
+    candidates = list(candidates)
     rows = materialize(outline.add_profile_paths(bronze, profiles), "paths")
     doc_aggs = outline.score_columns(profiles) + [
         F.array_distinct(F.flatten(F.collect_set("present_fields"))).alias("_doc_fields")
     ]
     docs = rows.groupBy("doc_id").agg(*doc_aggs)
+    detected = outline.choose_profile(candidates)["name"]
     if forced is None:
-        docs = docs.withColumn("profile", outline.choose_profile(candidates)["name"])
+        docs = docs.withColumn("profile", detected)
     else:
-        docs = docs.join(forced.select("doc_id", "profile"), "doc_id", "inner")
+        # Forced documents only; a null forced scheme falls back to detection.
+        docs = docs.join(forced.select("doc_id", F.col("profile").alias("_forced")), "doc_id", "inner")
+        docs = docs.withColumn("profile", F.coalesce(F.col("_forced"), detected)).drop("_forced")
         docs = docs.filter(F.col("profile").isin([p.name for p in profiles]))
     name = F.col("profile")
     docs = docs.select(

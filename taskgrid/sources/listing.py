@@ -63,3 +63,25 @@ def latest_supported(listing: DataFrame) -> DataFrame:
     return scan_corpus(listing).filter(F.col("is_latest") & F.col("format").isNotNull()).select(
         "upload_id", "path", "source_file", "format", "size_bytes"
     )
+
+
+# DuckDB statement of scan_corpus over the source_files view.
+SCAN_CORPUS_SQL = """
+WITH v AS (SELECT DISTINCT upload_id, path, modified_at, size_bytes FROM source_files),
+n AS (SELECT *, regexp_extract(path, '[^/]*$') AS source_file FROM v)
+SELECT upload_id, path, source_file,
+       CASE WHEN strpos(source_file, '.') > 0
+                 AND lower(regexp_extract(source_file, '[^.]*$')) IN ('pdf', 'xlsx', 'xlsm')
+            THEN lower(regexp_extract(source_file, '[^.]*$')) END AS format,
+       size_bytes,
+       row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, upload_id DESC) = 1 AS is_latest
+FROM n
+"""
+
+# DuckDB statement of latest_file_versions over the source_files view.
+LATEST_FILE_VERSIONS_SQL = """
+WITH v AS (SELECT DISTINCT upload_id, path, modified_at, size_bytes FROM source_files),
+r AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, upload_id DESC) AS rk,
+             count(*) OVER (PARTITION BY path) AS n_versions FROM v)
+SELECT path, upload_id, modified_at, size_bytes, n_versions FROM r WHERE rk = 1
+"""
