@@ -13,6 +13,7 @@ from taskgrid.config import BUILTIN_PROFILES, Profile
 from taskgrid.functions.paths import absolute_path
 from taskgrid.functions.text import strip_ws
 from taskgrid.operators.scan import running_count
+from taskgrid.storage import materialize
 
 PATH_TYPE = "array<string>"
 
@@ -123,8 +124,14 @@ def add_profile_path(df: DataFrame, profile: Profile, out_col: str | None = None
 
 
 def add_profile_paths(df: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
-    for p in profiles:
+    """Add every scheme's path column. Relative schemes run ordered scans whose self-joins double
+    the plan, so the input of each one is written out first to keep the lineage flat."""
+    absolute = [p for p in profiles if p.parser == "absolute"]
+    relative = [p for p in profiles if p.parser != "absolute"]
+    for p in absolute:
         df = add_profile_path(df, p)
+    for p in relative:
+        df = add_profile_path(materialize(df, "paths_input"), p)
     return df
 
 

@@ -1,0 +1,35 @@
+"""PDF pieces -> bronze, compared with the plain model, on the decoded-table tables."""
+
+import os
+
+import pytest
+
+from taskgrid.config import FIELDS
+from taskgrid.plans import bronze as pb
+from tests.plain_layout import chain, present_fields, read_rows
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
+def test_pdf_bronze_matches_model(spark, data_dir, folder):
+    d = os.path.join(data_dir, folder)
+    listing = spark.read.parquet(os.path.join(d, "source_files.parquet"))
+    tables = spark.read.parquet(os.path.join(d, "pdf_tables.parquet"))
+    docs = pb.latest_of_format(listing, ("pdf",)).collect()
+    got = {}
+    for r in pb.pdf_to_bronze(listing, tables).collect():
+        got[(r["doc_id"], r["row_ord"])] = r.asDict()
+    pieces = {}
+    for r in tables.dropDuplicates(["upload_id", "page", "tbl"]).collect():
+        pieces.setdefault(r["upload_id"], []).append((r["page"], r["tbl"], [list(x) for x in r["grid"]]))
+    want = {}
+    for doc in docs:
+        acc = chain(pieces.get(doc["upload_id"], []))
+        pf = present_fields(acc)
+        for i, rec in enumerate(read_rows(acc), start=1):
+            want[(doc["path"], i)] = dict({f: rec.get(f) for f in FIELDS}, present_fields=pf)
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        assert list(g["present_fields"]) == w["present_fields"], k
+        for f in FIELDS:
+            assert g[f] == w[f], (k, f, g[f], w[f])

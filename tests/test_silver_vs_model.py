@@ -22,10 +22,6 @@ def _bronze_docs(bronze):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
 def test_silver_matches_model(spark, data_dir, folder):
     path = os.path.join(data_dir, folder, "bronze_store.parquet")
-    if folder == "odd":
-        path = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd", "bronze_store.parquet") if not os.path.exists(
-            os.path.join(data_dir, "odd")
-        ) else os.path.join(data_dir, "odd", "bronze_store.parquet")
     bronze = replay_bronze(spark.read.parquet(path))
     docs = _bronze_docs(bronze)
     rows = annotate(bronze)
