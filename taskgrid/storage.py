@@ -21,16 +21,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
     the checkpoint folder; on a cluster the setting is required.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+        d = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not d:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         d = tempfile.mkdtemp(prefix="taskgrid-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", d)
         sc.setCheckpointDir(d)
-        d = sc.getCheckpointDir() or d
-    return d
+    return local_path(d)
+
+
+def local_path(path: str) -> str:
+    """Drop a ``file:`` scheme so local folders work with both Spark and os calls."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
 
 
 def work_path(spark: SparkSession, name: str) -> str:
