@@ -28,7 +28,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         d = tempfile.mkdtemp(prefix="taskgrid-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", d)
         sc.setCheckpointDir(d)
     return local_path(d)
 
