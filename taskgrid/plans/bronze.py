@@ -115,6 +115,10 @@ def workbook_to_bronze(listing: DataFrame) -> DataFrame:
     return workbook_stages(listing).bronze
 
 
-def corpus_bronze(listing: DataFrame, pdf_tables: DataFrame) -> DataFrame:
-    """Bronze of every latest supported document of the listing."""
-    return pdf_to_bronze(listing, pdf_tables).unionByName(workbook_to_bronze(listing))
+def corpus_bronze(listing: DataFrame, pdf_tables: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
+    """Bronze of every latest supported document of the listing.
+
+    ``decoded`` may hold already decoded workbook records (a superset of the latest versions).
+    """
+    wb_bronze = workbook_stages(listing, decoded=decoded).bronze
+    return pdf_to_bronze(listing, pdf_tables).unionByName(wb_bronze)

@@ -90,10 +90,15 @@ def run_corpus(
     """
     if strict:
         lst.scan_corpus(listing, strict=True)
-    bronze = materialize(pb.corpus_bronze(listing, pdf_tables), "corpus_bronze")
+    decoded = None
+    if strict or output_dir:
+        # Decode every workbook version once: the latest feed bronze, all of them the quarantine.
+        all_wb = lst.scan_corpus(listing).filter(F.col("format").isin("xlsx", "xlsm")).select("upload_id", "path")
+        decoded = pb.decoded_workbooks(listing, all_wb)
+    bronze = materialize(pb.corpus_bronze(listing, pdf_tables, decoded=decoded), "corpus_bronze")
     layers = layers_from_bronze(bronze)
     if strict or output_dir:
-        quarantine = quarantine_bad_files(listing, pdf_tables)
+        quarantine = quarantine_bad_files(listing, pdf_tables, decoded=decoded)
         if strict:
             bad = quarantine.filter(F.col("kind").isin("unsupported_format", "unreadable_file", "empty_file"))
             bad = bad.join(lst.latest_supported(listing).select("upload_id"), "upload_id", "left_semi").limit(5).collect()
