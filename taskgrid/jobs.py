@@ -479,3 +479,8 @@ def stream_run_requests(spark, d):
         pc.user_profiles(table(spark, d, "numbering_profiles")), os.path.join(root, "state"),
         os.path.join(root, "checkpoint"),
     )
+
+
+def nest_groups(spark, d):
+    """Gold layer of the stored bronze: one row per document and group, tasks nested in order."""
+    return reports.nest_groups(_silver(spark, d))
