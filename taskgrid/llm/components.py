@@ -1,0 +1,42 @@
+"""Connected components of a graph that is spread over the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from taskgrid.storage import materialize
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node among its neighbours and itself."""
+    near = edges.union(edges.select("b", "a"))
+    least = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    return near.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node, and its smaller neighbours, to the smallest of these."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.filter("a > b").union(least).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The smallest node that each node of ``edges`` (a, b) can reach: rows of (node, component).
+
+    Alternates the two steps above until nothing changes. Their number grows with the logarithm of
+    the longest chain. Every round is written to the shared checkpoint folder, so a lost executor
+    costs at most one round. Loops and repeated edges are allowed; edges with a null are ignored.
+    """
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b")
+    edges = materialize(edges.distinct(), "component_edges")
+    before = None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            break
+        before = state
+        edges = materialize(_small_star(_large_star(edges)), "component_edges")
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
