@@ -161,7 +161,8 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int,
     for length, n in histogram.items():
         left[length] = n
     wanted, tokens = np.maximum(left, 1), np.arange(capacity + 1)
-    weights = np.ones(capacity + 1)
+    # Long pieces are harder to place, so they begin with more weight.
+    weights = 1 + tokens / capacity
     plan = []
     while left.any():
         for number, configuration in enumerate(_best_configurations(np.where(left > 0, tokens * weights, -1.0))):
