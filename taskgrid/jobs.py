@@ -47,10 +47,6 @@ def _pieces(spark, d):
     return _pdf_tables(spark, d).dropDuplicates(layout.PIECE)
 
 
-def _upload_paths(spark, d):
-    return lst.distinct_versions(_listing(spark, d)).select("upload_id", "path")
-
-
 # ---------------------------------------------------------------- listing
 
 
@@ -133,12 +129,8 @@ def concat_pieces(spark, d):
 
 def merge_fragments(spark, d):
     kept = materialize(layout.concat_pieces(layout.drop_blank_rows(_records(spark, d))), "records")
-    merged = layout.merge_fragments(kept)
-    paths = _upload_paths(spark, d)
-    out = merged.join(paths, "upload_id", "left")
-    return out.select(
-        F.coalesce(F.col("path"), F.col("upload_id").cast("string")).alias("doc_id"), "row_ord", *FIELDS
-    )
+    docs = pb.latest_of_format(_listing(spark, d), ("pdf",)).withColumnRenamed("path", "doc_id")
+    return layout.merge_fragments(kept).join(docs, "upload_id").select("doc_id", "row_ord", *FIELDS)
 
 
 def task_page_range(spark, d):
@@ -217,6 +209,8 @@ def replay_bronze(spark, d):
 
 
 def validate_bronze_store(spark, d):
+    """Problems of stored bodies; those that give no rows are also written apart."""
+    bs.quarantine_bodies(_store(spark, d), work_path(spark, "bad_bodies"))
     return bs.validate_bronze_store(_store(spark, d))
 
 
@@ -481,6 +475,18 @@ def stream_run_requests(spark, d):
     )
 
 
+def rejected_requests(spark, d):
+    """Requests of the feed that cannot be served, each with its reason; also written as a dataset."""
+    from taskgrid.streaming import feeds
+
+    root = work_path(spark, "requests")
+    effective = feeds.effective_requests(spark, os.path.join(d, "run_requests.parquet"), f"{root}/state", f"{root}/checkpoint")
+    rejected = feeds.reject_requests(
+        effective, _listing(spark, d), _store(spark, d), pc.user_profiles(table(spark, d, "numbering_profiles"))
+    )
+    return materialize(rejected, "rejected_requests")
+
+
 def nest_groups(spark, d):
     """Gold layer of the stored bronze: one row per document and group, tasks nested in order."""
     return reports.nest_groups(_silver(spark, d))

@@ -188,26 +188,26 @@ def task_page_range(accepted: DataFrame) -> DataFrame:
 CELL_KEY = ["upload_id", "sheet_index"]
 
 
-def fill_merged_cells(cells: DataFrame, merges: DataFrame, sheets: DataFrame) -> DataFrame:
+def fill_merged_cells(cells: DataFrame, merges: DataFrame) -> DataFrame:
     """Every position of a merged range takes the top-left cell's value and kind.
 
-    Ranges are clipped to the sheet's used area (rows and columns holding stored cells); positions
-    outside ranges keep their own value. One row per position with a value after filling.
+    Ranges are filled in full, also beyond the last stored row or column; positions outside ranges
+    keep their own value. One row per position with a value after filling. Where ranges overlap, the
+    one whose top-left cell comes first in reading order wins.
     """
-    m = merges.join(sheets.select(*CELL_KEY, F.col("max_row").alias("_mr"), F.col("max_col").alias("_mc")), CELL_KEY)
-    m = m.withColumn("_r1", F.least("max_row", "_mr")).withColumn("_c1", F.least("max_col", "_mc"))
-    m = m.filter((F.col("_r1") >= F.col("min_row")) & (F.col("_c1") >= F.col("min_col")))
     anchor = cells.select(
         *CELL_KEY, F.col("row_idx").alias("min_row"), F.col("col_idx").alias("min_col"),
         F.struct("kind", "text", "number", "time").alias("_v"),
     )
-    m = m.join(anchor, [*CELL_KEY, "min_row", "min_col"], "left")
-    covered = m.select(
-        *CELL_KEY, "_v", F.explode(F.sequence("min_row", "_r1")).alias("row_idx"), "min_col", "_c1"
-    ).select(*CELL_KEY, "_v", "row_idx", F.explode(F.sequence("min_col", "_c1")).alias("col_idx"))
-    # Overlapping ranges: the first range in reading order of its anchor wins.
-    covered = covered.groupBy(*CELL_KEY, "row_idx", "col_idx").agg(F.first("_v").alias("_v"))
-    own = cells.join(covered.select(*CELL_KEY, "row_idx", "col_idx"), [*CELL_KEY, "row_idx", "col_idx"], "left_anti")
+    covered = (
+        merges.join(anchor, [*CELL_KEY, "min_row", "min_col"], "left")
+        .withColumn("row_idx", F.explode(F.sequence("min_row", "max_row")))
+        .withColumn("col_idx", F.explode(F.sequence("min_col", "max_col")))
+        .groupBy(*CELL_KEY, "row_idx", "col_idx")
+        .agg(F.min_by(F.struct("_v"), F.struct("min_row", "min_col")).alias("_first"))
+        .select(*CELL_KEY, "row_idx", "col_idx", "_first._v")
+    )
+    own = cells.join(covered, [*CELL_KEY, "row_idx", "col_idx"], "left_anti")
     filled = covered.filter(F.col("_v").isNotNull()).select(
         *CELL_KEY, "row_idx", "col_idx", "_v.kind", "_v.text", "_v.number", "_v.time"
     )

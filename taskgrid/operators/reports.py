@@ -71,12 +71,12 @@ def subtree_sizes(tasks: DataFrame) -> DataFrame:
     )
 
 
-def task_ancestry_closure(silver: DataFrame, max_steps: int = 10_000) -> DataFrame:
+def task_ancestry_closure(silver: DataFrame) -> DataFrame:
     """Every (task, ancestor) pair reachable by following parent_code links, with fewest steps.
 
     The parent of a task is every task of the document whose task_code equals its parent_code.
-    Evaluated semi-naively: each round extends only the pairs found in the previous round, and
-    each round's result is written out to keep the lineage short.
+    Each round extends only the pairs that the previous one found, until there are no new ones,
+    and is written out to keep the lineage short. Loops of links end too, as pairs count once.
     """
     nodes = silver.select("doc_id", "row_ord", "task_code", "parent_code")
     edges = (
@@ -86,25 +86,21 @@ def task_ancestry_closure(silver: DataFrame, max_steps: int = 10_000) -> DataFra
         .select(F.col("c.doc_id").alias("doc_id"), F.col("c.row_ord").alias("mid"), F.col("p.row_ord").alias("up"))
     )
     edges = materialize(edges, "ancestry_edges")
-    found = edges.select(
-        "doc_id", F.col("mid").alias("row_ord"), F.col("up").alias("ancestor_row_ord"), F.lit(1).alias("distance")
+    new = found = materialize(
+        edges.select(
+            "doc_id", F.col("mid").alias("row_ord"), F.col("up").alias("ancestor_row_ord"), F.lit(1).alias("distance")
+        ),
+        "ancestry_round",
     )
-    found = materialize(found, "ancestry_found")
-    frontier = found
-    step = 1
-    while step < max_steps:
-        step += 1
+    while not new.isEmpty():
         nxt = (
-            frontier.join(edges, (frontier["doc_id"] == edges["doc_id"]) & (frontier["ancestor_row_ord"] == edges["mid"]))
-            .select(frontier["doc_id"], frontier["row_ord"], edges["up"].alias("ancestor_row_ord"))
+            new.withColumnRenamed("ancestor_row_ord", "mid")
+            .join(edges, ["doc_id", "mid"])
+            .select("doc_id", "row_ord", F.col("up").alias("ancestor_row_ord"), (F.col("distance") + 1).alias("distance"))
             .distinct()
         )
-        new = nxt.join(found, ["doc_id", "row_ord", "ancestor_row_ord"], "left_anti").withColumn("distance", F.lit(step))
-        new = materialize(new, "ancestry_new")
-        if new.limit(1).count() == 0:
-            break
-        found = materialize(found.unionByName(new), "ancestry_found")
-        frontier = new
+        new = materialize(nxt.join(found, ["doc_id", "row_ord", "ancestor_row_ord"], "left_anti"), "ancestry_round")
+        found = found.unionByName(new)
     return found.select(
         "doc_id", F.col("row_ord").cast("bigint"), F.col("ancestor_row_ord").cast("bigint"), F.col("distance").cast("int")
     )

@@ -103,7 +103,7 @@ def workbook_stages(listing: DataFrame, docs: DataFrame | None = None, decoded:
     keys = ["upload_id", "sheet_index"]
     cells = wb.cells_of(decoded).join(chosen.select(*keys), keys, "left_semi")
     merges = wb.merges_of(decoded).join(chosen.select(*keys), keys, "left_semi")
-    filled = layout.fill_merged_cells(cells, merges, chosen)
+    filled = layout.fill_merged_cells(cells, merges)
     text = materialize(layout.cells_to_text(filled), "workbook_text")
     header = layout.find_header_row(text)
     records = layout.sheet_records(text, header)

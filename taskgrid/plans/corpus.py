@@ -3,15 +3,14 @@ incremental ingest, revision diffs and quarantine of unusable files."""
 
 from __future__ import annotations
 
-import json
 import os
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskgrid.config import BUILTIN_PROFILES, Profile, SILVER_COLUMNS, all_profiles, load_profiles
+from taskgrid.layer_store import LayerStore
 from taskgrid.operators import layout, outline, reports
 from taskgrid.plans import bronze as pb
 from taskgrid.plans.silver import annotate, quality_issues, silver_from_annotated
@@ -19,7 +18,7 @@ from taskgrid.sinks import writers
 from taskgrid.sources import listing as lst
 from taskgrid.sources import workbook as wb
 from taskgrid.sources.bronze_store import replay_bronze
-from taskgrid.storage import materialize, work_path
+from taskgrid.storage import materialize
 
 
 class UnreadableFileError(RuntimeError):
@@ -101,9 +100,9 @@ def run_corpus(
         quarantine = quarantine_bad_files(listing, pdf_tables, decoded=decoded)
         if strict:
             bad = quarantine.filter(F.col("kind").isin("unsupported_format", "unreadable_file", "empty_file"))
-            bad = bad.join(lst.latest_supported(listing).select("upload_id"), "upload_id", "left_semi").limit(5).collect()
-            if bad:
-                raise UnreadableFileError("unreadable files: " + ", ".join(r["path"] for r in bad))
+            bad = materialize(bad.join(lst.latest_supported(listing).select("upload_id"), "upload_id", "left_semi"), "unreadable_files")
+            if n := bad.count():
+                raise UnreadableFileError(f"{n} unreadable files, listed in {bad.inputFiles()[0].rpartition('/')[0]}")
         if output_dir:
             write_layers(layers, output_dir)
             quarantine.write.parquet(os.path.join(output_dir, "quarantine"))
@@ -261,67 +260,46 @@ def silver_invariants_check(layers: Layers) -> DataFrame:
     for f in ("lead_unit", "support_unit", "deliverable", "deadline"):
         over = over | ((F.col(f).isNotNull() & (F.col(f) != "")) & ~F.col(f).eqNullSafe(F.col("_s_" + f)))
     overwritten = joined.filter(over).select("doc_id", "row_ord", F.lit("overwritten_value").alias("kind"))
-    non_label = layers.annotated.filter(~F.col("is_label")).select("doc_id", "row_ord")
-    lost = non_label.join(silver.select("doc_id", "row_ord"), ["doc_id", "row_ord"], "left_anti").select(
-        "doc_id", "row_ord", F.lit("lost_row").alias("kind")
-    )
+    labels = layers.annotated.filter("is_label").select("doc_id", "row_ord")
+    lost = layers.bronze.join(
+        silver.select("doc_id", "row_ord").unionByName(labels), ["doc_id", "row_ord"], "left_anti"
+    ).select("doc_id", "row_ord", F.lit("lost_row").alias("kind"))
     return dangling.unionByName(overwritten).unionByName(lost)
 
 
 # ---------------------------------------------------------------- incremental ingest
 
-LAYERS = ("bronze", "silver", "gold", "issues", "processed")
-
-
-def _current_version(state_dir: str) -> str | None:
-    p = os.path.join(state_dir, "_CURRENT")
-    if not os.path.exists(p):
-        return None
-    with open(p, encoding="utf-8") as fh:
-        return json.load(fh)["version"]
-
+#: Documents that are processed and committed together.
+BATCH_DOCUMENTS = 10_000
 
-def _commit_version(state_dir: str, version: str) -> None:
-    tmp = os.path.join(state_dir, f"_CURRENT.{uuid.uuid4().hex}.tmp")
-    with open(tmp, "w", encoding="utf-8") as fh:
-        json.dump({"version": version}, fh)
-    os.replace(tmp, os.path.join(state_dir, "_CURRENT"))
 
-
-def incremental_ingest(listing: DataFrame, pdf_tables: DataFrame, state_dir: str) -> DataFrame:
+def incremental_ingest(
+    listing: DataFrame, pdf_tables: DataFrame, state_dir: str, batch_documents: int = BATCH_DOCUMENTS
+) -> DataFrame:
     """Process only file versions not processed before; replace changed documents in every layer.
 
-    Each run writes a complete new version of every layer (unchanged documents carried over,
-    changed ones replaced) into a fresh folder, then switches the ``_CURRENT`` pointer with an
-    atomic rename. A run stopped midway leaves the previous version current, so a restart simply
-    redoes that run; a document is never half-written in a visible layer.
+    Documents are processed in batches, and each batch is committed by itself. A run that stopped
+    midway leaves its finished batches in place, and the next run goes on with the other documents.
     """
-    spark = listing.sparkSession
-    os.makedirs(state_dir, exist_ok=True)
-    cur = _current_version(state_dir)
-    latest = lst.latest_supported(listing).select("upload_id", "path")
-    if cur is not None:
-        processed = spark.read.parquet(os.path.join(state_dir, cur, "processed"))
-        todo = latest.join(processed.select("upload_id"), "upload_id", "left_anti")
-    else:
-        processed = None
-        todo = latest
-    todo = materialize(todo, "ingest_todo")
-    if cur is not None and todo.limit(1).count() == 0:
-        return spark.read.schema(writers.SILVER_SCHEMA).parquet(os.path.join(state_dir, cur, "silver"))
-    changed_docs = todo.select(F.col("path").alias("doc_id"))
-    new_listing = listing.join(todo.select("upload_id"), "upload_id", "left_semi")
-    bronze = materialize(pb.corpus_bronze(new_listing, pdf_tables), "ingest_bronze")
-    layers = layers_from_bronze(bronze)
-    version = f"v-{uuid.uuid4().hex}"
-    vdir = os.path.join(state_dir, version)
-    new = {"bronze": layers.bronze, "silver": layers.silver, "gold": layers.gold, "issues": layers.issues}
-    for name, df in new.items():
-        if cur is not None:
-            old = spark.read.parquet(os.path.join(state_dir, cur, name))
-            df = old.join(changed_docs, "doc_id", "left_anti").unionByName(df)
-        df.write.parquet(os.path.join(vdir, name))
-    done = latest.select("upload_id", "path")
-    done.write.parquet(os.path.join(vdir, "processed"))
-    _commit_version(state_dir, version)
-    return spark.read.parquet(os.path.join(vdir, "silver"))
+    store = LayerStore(listing.sparkSession, state_dir)
+    latest = lst.scan_corpus(listing).filter("is_latest").select("upload_id", F.col("path").alias("doc_id"), "modified_at")
+    todo = materialize(latest.join(store.commits().select("upload_id"), "upload_id", "left_anti"), "ingest_todo")
+    batches = -(-todo.count() // batch_documents)
+    for number in range(batches):
+        documents = todo.filter(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == number)
+        files = listing.join(documents.select("upload_id"), "upload_id", "left_semi")
+        workbooks = lst.latest_supported(files).filter(F.col("format") != "pdf").select("upload_id", "path")
+        decoded = pb.decoded_workbooks(files, workbooks)
+        layers = layers_from_bronze(materialize(pb.corpus_bronze(files, pdf_tables, decoded=decoded), "ingest_bronze"))
+        quarantine = quarantine_bad_files(files, pdf_tables, decoded=decoded).withColumnRenamed("path", "doc_id")
+        store.add(
+            documents,
+            {
+                "bronze": layers.bronze,
+                "silver": layers.silver,
+                "gold": layers.gold,
+                "issues": layers.issues,
+                "quarantine": quarantine,
+            },
+        )
+    return store.read("silver") if not latest.isEmpty() else listing.sparkSession.createDataFrame([], writers.SILVER_SCHEMA)

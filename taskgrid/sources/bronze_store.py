@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taskgrid.config import FIELDS, STORED_NAMES
@@ -18,14 +18,34 @@ def latest_bodies(store: DataFrame) -> DataFrame:
     ).select("file_path", F.col("_b.written_at").alias("written_at"), F.col("_b.body").alias("body"))
 
 
+def body_rows(body: str = "body") -> Column:
+    """A body's elements as maps of JSON values; null unless it is exactly one JSON array of objects."""
+    # In brackets, text after the array makes the whole invalid or adds elements.
+    wrapped = f"try_parse_json(concat('[', {body}, ']'))"
+    rows = F.expr(f"try_variant_get({wrapped}, '$[0]', 'array<map<string,variant>>')")
+    alone = F.expr(f"json_array_length(concat('[', {body}, ']')) = 1")
+    return F.when(alone & ~F.exists(rows, lambda row: row.isNull()), rows)
+
+
+def quote_numbers(body: str = "body") -> Column:
+    """The body with every number outside strings put in quotes, so that its text stays as it is."""
+    parts = F.regexp_extract_all(body, F.lit(r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"]++'), F.lit(0))
+    number = r"-?[0-9][0-9.eE+-]*+"
+    return F.array_join(
+        F.transform(parts, lambda p: F.when(p.startswith('"'), p).otherwise(F.regexp_replace(p, number, '"$0"'))), ""
+    )
+
+
 def parse_bodies(bodies: DataFrame, doc_col: str = "file_path") -> DataFrame:
     """JSON array bodies -> bronze rows (doc_id, row_ord, present_fields, fields).
 
-    A body that is not a JSON array of objects gives no rows. A key holding JSON null is present;
-    a number keeps its JSON text; keys outside the stored vocabulary are ignored.
+    A body that is not exactly one JSON array of objects gives no rows. A key holding JSON null is
+    present; a number keeps its JSON text; keys outside the stored vocabulary are ignored.
     """
-    parsed = bodies.select(F.col(doc_col).alias("doc_id"), F.from_json("body", ROWS_SCHEMA).alias("_rows"))
-    parsed = parsed.filter(F.col("_rows").isNotNull() & (F.size("_rows") > 0))
+    parsed = bodies.filter(body_rows().isNotNull()).select(
+        F.col(doc_col).alias("doc_id"), F.from_json(quote_numbers(), ROWS_SCHEMA).alias("_rows")
+    )
+    parsed = parsed.filter(F.size("_rows") > 0)
     keys = F.array_distinct(F.flatten(F.transform("_rows", lambda m: F.map_keys(m))))
     present = F.filter(F.array(*[F.lit(k) for k in STORED_KEYS]), lambda k: F.array_contains(keys, k))
     stored_to_field = F.create_map(*[x for f in FIELDS for x in (F.lit(STORED_NAMES[f]), F.lit(f))])
@@ -44,33 +64,40 @@ def replay_bronze(store: DataFrame) -> DataFrame:
     return parse_bodies(latest_bodies(store))
 
 
+#: Problems of stored bodies, in the order in which they are looked for.
+KINDS = ("invalid_json", "not_array", "non_string_value", "unknown_key")
+
+
 def validate_bronze_store(store: DataFrame) -> DataFrame:
     """One row per stored body (per file_path and written_at) that cannot be replayed faithfully.
 
     kind, first that applies: invalid_json, not_array (not an array of objects), non_string_value,
-    unknown_key. n_rows is the element count when the body is an array.
+    unknown_key. n_rows is the element count when the body is an array. Of different bodies with the
+    same file_path and written_at, the one with the first kind is reported.
     """
-    bodies = store.dropDuplicates(["file_path", "written_at", "body"])
-    v = F.expr("try_parse_json(body)")
-    arr = F.expr("try_variant_get(try_parse_json(body), '$', 'array<map<string,variant>>')")
+    rows = body_rows()
+    alone = F.expr("json_array_length(concat('[', body, ']')) = 1 and try_parse_json(concat('[', body, ']')) is not null")
     non_string = F.exists(
-        arr, lambda m: F.exists(F.map_values(m), lambda x: ~F.schema_of_variant(x).isin("STRING", "VOID"))
+        rows, lambda m: F.exists(F.map_values(m), lambda x: ~F.schema_of_variant(x).isin("STRING", "VOID"))
     )
     known = F.array(*[F.lit(k) for k in STORED_KEYS])
-    unknown = F.exists(arr, lambda m: F.exists(F.map_keys(m), lambda k: ~F.array_contains(known, k)))
-    not_array = arr.isNull() | F.exists(arr, lambda m: m.isNull())
-    kind = (
-        F.when(v.isNull(), F.lit("invalid_json"))
-        .when(not_array, F.lit("not_array"))
-        .when(non_string, F.lit("non_string_value"))
-        .when(unknown, F.lit("unknown_key"))
+    unknown = F.exists(rows, lambda m: F.exists(F.map_keys(m), lambda k: ~F.array_contains(known, k)))
+    rank = (
+        F.when(~F.coalesce(alone, F.lit(False)), 0)
+        .when(rows.isNull(), 1)
+        .when(non_string, 2)
+        .when(unknown, 3)
     )
-    out = bodies.select(
-        "file_path",
-        "written_at",
-        kind.alias("kind"),
-        F.expr("json_array_length(body)").cast("bigint").alias("n_rows"),
+    n_rows = F.when(alone, F.expr("json_array_length(body)").cast("bigint"))
+    found = store.select("file_path", "written_at", rank.alias("rank"), n_rows.alias("n_rows")).filter("rank is not null")
+    return (
+        found.groupBy("file_path", "written_at")
+        .agg(F.min(F.struct("rank", "n_rows")).alias("first"))
+        .select("file_path", "written_at", F.get(F.array(*map(F.lit, KINDS)), "first.rank").alias("kind"), "first.n_rows")
     )
-    # One row per (file_path, written_at): if two different bodies share both, report the first kind.
-    out = out.filter(F.col("kind").isNotNull())
-    return out.groupBy("file_path", "written_at").agg(F.min("kind").alias("kind"), F.max("n_rows").alias("n_rows"))
+
+
+def quarantine_bodies(store: DataFrame, path: str) -> None:
+    """Write the stored bodies that cannot be replayed, with their problem, to a new folder."""
+    bad = validate_bronze_store(store).filter(F.col("kind").isin("invalid_json", "not_array"))
+    store.distinct().join(bad.select("file_path", "written_at", "kind"), ["file_path", "written_at"]).write.parquet(path)

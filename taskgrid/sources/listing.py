@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskgrid.config import SUPPORTED_FORMATS
+from taskgrid.storage import materialize
 
 
 class UnsupportedFileError(RuntimeError):
@@ -43,9 +44,9 @@ def scan_corpus(listing: DataFrame, strict: bool = False) -> DataFrame:
         "modified_at",
     )
     if strict:
-        bad = out.filter(F.col("is_latest") & F.col("format").isNull()).select("path").limit(5).collect()
-        if bad:
-            raise UnsupportedFileError("unsupported files: " + ", ".join(r["path"] for r in bad))
+        bad = materialize(out.filter(F.col("is_latest") & F.col("format").isNull()).select("upload_id", "path"), "unsupported_files")
+        if n := bad.count():
+            raise UnsupportedFileError(f"{n} unsupported files, listed in {bad.inputFiles()[0].rpartition('/')[0]}")
     return out
 
 

@@ -227,7 +227,7 @@ def decode_workbook(uid: int, content: bytes):
         shared = _shared_strings(z, shared_path)
         date_styles = _date_styles(z, styles_path)
     except Exception as exc:  # any failure to open the package makes the whole file unreadable
-        yield dict(upload_id=uid, rec="error", detail=f"package: {type(exc).__name__}: {exc}"[:500])
+        yield dict(upload_id=uid, rec="error", detail=f"package: {type(exc).__name__}: {exc}")
         return
     if not sheets:
         yield dict(upload_id=uid, rec="error", detail="package has no sheets")
@@ -237,7 +237,7 @@ def decode_workbook(uid: int, content: bytes):
             records = list(_sheet_records(uid, index, name, z.read(part), shared, date_styles, date1904))
         except Exception as exc:  # one unreadable sheet is reported, other sheets still count
             yield dict(upload_id=uid, rec="error", sheet_index=index, sheet_name=name,
-                       detail=f"sheet: {type(exc).__name__}: {exc}"[:500])
+                       detail=f"sheet: {type(exc).__name__}: {exc}")
             continue
         yield from records
 

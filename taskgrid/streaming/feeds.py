@@ -1,86 +1,59 @@
 """Streams: keep bronze current as listed files arrive, and serve processing requests.
 
-Both read their feed with ``readStream`` and apply each micro-batch with ``foreachBatch`` to a
-versioned state folder: a batch writes complete new versions of its tables into a fresh folder
-and then switches the ``_CURRENT`` pointer atomically, recording the batch id. A batch replayed
-after a failure finds its id already committed and does nothing, so restarts from the stream
-checkpoint give the same final tables whatever the arrival order.
+Both read their feed with ``readStream`` and fold each micro-batch into a state folder through
+Spark's writers. A micro-batch that is repeated after a failure changes nothing: documents are
+replaced whole, and requests count once by their id. So restarts from the stream's checkpoint give
+the same final tables, whatever the arrival order.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskgrid.config import BUILTIN_PROFILES, SILVER_COLUMNS, all_profiles
+from taskgrid.layer_store import LayerStore
 from taskgrid.operators import outline
 from taskgrid.plans import bronze as pb
 from taskgrid.plans.silver import annotate, silver_from_annotated
 from taskgrid.sinks import writers
 from taskgrid.sources import listing as lst
+from taskgrid.sources import workbook as wb
 from taskgrid.sources.bronze_store import replay_bronze
+from taskgrid.storage import materialize
 
 
-def _read_pointer(state_dir: str) -> dict | None:
-    p = os.path.join(state_dir, "_CURRENT")
-    if not os.path.exists(p):
-        return None
-    with open(p, encoding="utf-8") as fh:
-        return json.load(fh)
-
-
-def _write_pointer(state_dir: str, info: dict) -> None:
-    tmp = os.path.join(state_dir, f"_CURRENT.{uuid.uuid4().hex}.tmp")
-    with open(tmp, "w", encoding="utf-8") as fh:
-        json.dump(info, fh)
-    os.replace(tmp, os.path.join(state_dir, "_CURRENT"))
-
-
-def _current(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
-    info = _read_pointer(state_dir)
-    if info is None:
-        return None
-    return spark.read.parquet(os.path.join(state_dir, info["version"], name))
-
-
-def _stream_source(reader, path: str) -> DataFrame:
-    """A Parquet stream over a folder of files, or over one file (its folder, filtered by name)."""
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    folder, name = os.path.split(path)
-    return reader.option("pathGlobFilter", name).parquet(folder)
+def consume(spark: SparkSession, path: str, checkpoint: str, apply, files_per_trigger: int | None = None) -> None:
+    """Feed the Parquet files at ``path`` to ``apply`` in micro-batches until all are read."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    # A stream takes a single file only by a pattern; this one matches the path alone.
+    path = path.rstrip("/")
+    stream = reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    query = (
+        stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
 
 
 # ---------------------------------------------------------------- file arrivals
 
 
-def apply_listing_batch(batch: DataFrame, batch_id: int, pdf_tables: DataFrame, state_dir: str) -> None:
-    """Fold one micro-batch of listing rows into the versions and bronze tables."""
-    spark = batch.sparkSession
-    info = _read_pointer(state_dir)
-    if info is not None and info.get("batch_id", -1) >= batch_id:
-        return
-    new_versions = lst.distinct_versions(batch)
-    old_versions = _current(spark, state_dir, "versions")
-    versions = new_versions if old_versions is None else old_versions.unionByName(new_versions).dropDuplicates(["upload_id"])
-    latest = lst.scan_corpus(versions.withColumn("content", F.lit(None).cast("binary")))
-    latest = latest.filter("is_latest").select("upload_id", "path", "format")
-    changed = latest.join(new_versions.select("upload_id"), "upload_id", "left_semi")
-    changed_batch = batch.join(changed.select("upload_id"), "upload_id", "left_semi")
-    fresh = pb.corpus_bronze(changed_batch, pdf_tables)
-    old_bronze = _current(spark, state_dir, "bronze")
-    bronze = fresh
-    if old_bronze is not None:
-        bronze = old_bronze.join(changed.select(F.col("path").alias("doc_id")), "doc_id", "left_anti").unionByName(fresh)
-    version = f"v-{batch_id}-{uuid.uuid4().hex}"
-    vdir = os.path.join(state_dir, version)
-    versions.write.parquet(os.path.join(vdir, "versions"))
-    writers.write_bronze(bronze, os.path.join(vdir, "bronze"))
-    _write_pointer(state_dir, {"version": version, "batch_id": batch_id})
+def apply_listing_batch(batch: DataFrame, pdf_tables: DataFrame, store: LayerStore) -> None:
+    """Replace the bronze rows of each document of which the micro-batch has a newer version."""
+    versions = lst.scan_corpus(batch).filter("is_latest").select("upload_id", F.col("path").alias("doc_id"), "modified_at")
+    known = store.commits().select("doc_id", F.struct("modified_at", "upload_id").alias("known"))
+    newer = versions.join(known, "doc_id", "left").filter(
+        F.col("known").isNull() | (F.struct("modified_at", "upload_id") > F.col("known"))
+    )
+    newer = materialize(newer.drop("known"), "arrived")
+    store.add(newer, {"bronze": pb.corpus_bronze(batch.join(newer.select("upload_id"), "upload_id", "left_semi"), pdf_tables)})
 
 
 def stream_file_arrivals(
@@ -88,93 +61,93 @@ def stream_file_arrivals(
     files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Consume the listing as a stream until caught up; return the current bronze layer."""
-    os.makedirs(state_dir, exist_ok=True)
-    schema = spark.read.parquet(listing_path).schema
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = _stream_source(reader, listing_path)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, bid: apply_listing_batch(df, bid, pdf_tables, state_dir))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    out = _current(spark, state_dir, "bronze")
-    if out is None:
+    store = LayerStore(spark, state_dir)
+    consume(spark, listing_path, checkpoint, lambda batch: apply_listing_batch(batch, pdf_tables, store), files_per_trigger)
+    if store.commits().isEmpty():
         return spark.createDataFrame([], writers.BRONZE_SCHEMA)
-    return writers.read_bronze(spark, os.path.join(state_dir, _read_pointer(state_dir)["version"], "bronze"))
+    return store.read("bronze").select(*writers.BRONZE_SCHEMA.names)
 
 
 # ---------------------------------------------------------------- run requests
 
 
-def apply_request_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Keep, per source path, the effective request: greatest (requested_at, request_id)."""
-    spark = batch.sparkSession
-    info = _read_pointer(state_dir)
-    if info is not None and info.get("batch_id", -1) >= batch_id:
-        return
-    old = _current(spark, state_dir, "requests")
-    allr = batch.dropDuplicates(["request_id"]) if old is None else old.unionByName(batch).dropDuplicates(["request_id"])
-    eff = allr.groupBy("source_path").agg(
-        F.max_by(F.struct(*allr.columns), F.struct("requested_at", "request_id")).alias("_r")
-    ).select("_r.*")
-    version = f"v-{batch_id}-{uuid.uuid4().hex}"
-    vdir = os.path.join(state_dir, version)
-    allr.write.parquet(os.path.join(vdir, "requests"))
-    eff.write.parquet(os.path.join(vdir, "effective"))
-    _write_pointer(state_dir, {"version": version, "batch_id": batch_id})
+def effective_requests(
+    spark: SparkSession, requests_path: str, state_dir: str, checkpoint: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Consume the request feed until caught up; per source path, its latest request."""
+    seen = f"{state_dir}/requests"
+    schema = spark.read.parquet(requests_path).schema
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(seen)
+    consume(spark, requests_path, checkpoint, lambda batch: batch.write.mode("append").parquet(seen), files_per_trigger)
+    requests = spark.read.schema(schema).parquet(seen).dropDuplicates(["request_id"])
+    latest = F.max_by(F.struct(*requests.columns), F.struct("requested_at", "request_id"))
+    return materialize(requests.groupBy("source_path").agg(latest.alias("r")).select("r.*"), "effective_requests")
 
 
-def serve_requests(
-    effective: DataFrame, listing: DataFrame, pdf_tables: DataFrame, store: DataFrame, user_profiles, out_dir: str
-) -> DataFrame:
-    """Tasks of every effective request; rejected requests are written with a reason."""
-    profiles, _bad = outline.split_supported(all_profiles(user_profiles))
-    known = {p.name for p in all_profiles(user_profiles)}
-    ok_names = {p.name for p in profiles}
-    name_ok = F.col("profile_name").isNull() | F.col("profile_name").isin(list(ok_names))
-    eff = effective.withColumn(
-        "_reject",
-        F.when(F.col("profile_name").isNotNull() & ~F.col("profile_name").isin(list(known)), F.lit("unknown_profile"))
-        .when(~name_ok, F.lit("unsupported_parser")),
-    )
-    latest = lst.latest_supported(listing).select("upload_id", F.col("path").alias("source_path"), "format")
-    src = eff.filter(~F.col("from_bronze") & F.col("_reject").isNull()).join(latest, "source_path", "left")
-    missing_src = src.filter(F.col("upload_id").isNull()).select("request_id", "source_path", F.lit("missing_document").alias("reason"))
-    src = src.filter(F.col("upload_id").isNotNull())
-    pdf_docs = src.filter(F.col("format") == "pdf").select("upload_id", F.col("source_path").alias("path"))
-    wb_docs = src.filter(F.col("format") != "pdf").select("upload_id", F.col("source_path").alias("path"), "sheet_name")
-    pdf_b = pb.pdf_stages(listing, pdf_tables, docs=pdf_docs).bronze
-    wb_st = pb.workbook_stages(listing, docs=wb_docs)
-    missing_sheet = wb_docs.join(wb_st.chosen.select("upload_id"), "upload_id", "left_anti").join(
-        src.select("upload_id", "request_id", "source_path"), "upload_id"
-    ).select("request_id", "source_path", F.lit("missing_sheet").alias("reason"))
+def _stored_path() -> Column:
+    """The stored bronze body that a replay of ``source_path`` reads."""
     stem = F.regexp_replace(lst.file_name(F.col("source_path")), r"\.[^.]*$", "")
-    rep = eff.filter(F.col("from_bronze") & F.col("_reject").isNull()).withColumn(
-        "file_path", F.concat(F.lit("data/bronze/"), stem, F.lit(".json"))
+    return F.concat(F.lit("data/bronze/"), stem, F.lit(".json"))
+
+
+def reject_requests(
+    effective: DataFrame, listing: DataFrame, store: DataFrame, user_profiles, sheets: DataFrame | None = None
+) -> DataFrame:
+    """Requests that cannot be served: request_id, requested_at, source_path and the first reason.
+
+    missing_document, missing_sheet (of a readable workbook), unknown_scheme, unsupported_parser.
+    ``sheets``: the sheets (upload_id, sheet_name) of the workbooks asked for, if already decoded.
+    """
+    profiles = all_profiles(user_profiles)
+    supported, _ = outline.split_supported(profiles)
+    versions = lst.latest_file_versions(listing).select(F.col("path").alias("source_path"), "upload_id")
+    stored = store.select(F.col("file_path").alias("stored_path"), F.lit(True).alias("is_stored")).distinct()
+    rows = (
+        effective.withColumn("stored_path", _stored_path())
+        .join(versions, "source_path", "left")
+        .join(stored, "stored_path", "left")
     )
-    stored = replay_bronze(store.join(rep.select("file_path"), "file_path", "left_semi"))
-    missing_rep = rep.join(stored.select(F.col("doc_id").alias("file_path")).distinct(), "file_path", "left_anti").select(
-        "request_id", "source_path", F.lit("missing_document").alias("reason")
+    if sheets is None:
+        named = rows.filter("not from_bronze and sheet_name is not null and upload_id is not null")
+        named = named.filter(lst.file_format(F.col("source_path")).isin("xlsx", "xlsm"))
+        sheets = wb.sheets_of(pb.decoded_workbooks(listing, named.select("upload_id")))
+    names = sheets.groupBy("upload_id").agg(F.collect_set("sheet_name").alias("sheet_names"))
+    name = F.col("profile_name")
+    reason = (
+        F.when(F.when(F.col("from_bronze"), F.col("is_stored").isNull()).otherwise(F.col("upload_id").isNull()), "missing_document")
+        .when(~F.col("from_bronze") & ~F.array_contains("sheet_names", F.col("sheet_name")), "missing_sheet")
+        .when(~name.isin([p.name for p in profiles]), "unknown_scheme")
+        .when(~name.isin([p.name for p in supported]), "unsupported_parser")
     )
-    rep_b = stored.join(rep.select(F.col("file_path").alias("doc_id"), "source_path"), "doc_id").withColumn(
-        "doc_id", F.col("source_path")
-    ).drop("source_path")
-    bronze = pdf_b.unionByName(wb_st.bronze).unionByName(rep_b)
-    forced = eff.filter(F.col("_reject").isNull()).select(F.col("source_path").alias("doc_id"), F.col("profile_name").alias("profile"))
-    rows = annotate(bronze, profiles, candidates=list(BUILTIN_PROFILES), forced=forced)
-    silver = silver_from_annotated(rows)
-    out = silver.join(eff.select(F.col("source_path").alias("doc_id"), "request_id"), "doc_id")
-    out = out.withColumn("source_file", lst.file_name(F.col("doc_id")))
-    rejected = (
-        eff.filter(F.col("_reject").isNotNull()).select("request_id", "source_path", F.col("_reject").alias("reason"))
-        .unionByName(missing_src).unionByName(missing_sheet).unionByName(missing_rep)
+    return (
+        rows.join(names, "upload_id", "left")
+        .select("request_id", "requested_at", "source_path", reason.alias("reason"))
+        .filter("reason is not null")
     )
-    rejected.write.parquet(os.path.join(out_dir, "rejected_requests"))
-    return out.select(*SILVER_COLUMNS, "request_id")
+
+
+def serve_requests(
+    effective: DataFrame, listing: DataFrame, pdf_tables: DataFrame, store: DataFrame, user_profiles, out_dir: str
+) -> DataFrame:
+    """Tasks of every effective request; the others are written with a reason below ``out_dir``."""
+    rejected = materialize(reject_requests(effective, listing, store, user_profiles), "rejected_requests")
+    rejected.write.parquet(f"{out_dir}/rejected_requests/{uuid.uuid4().hex}")
+    accepted = effective.join(rejected.select("request_id"), "request_id", "left_anti")
+    latest = lst.latest_supported(listing).select("upload_id", F.col("path").alias("source_path"), "format")
+    docs = accepted.filter("not from_bronze").join(latest, "source_path").withColumnRenamed("source_path", "path")
+    pdf_bronze = pb.pdf_stages(listing, pdf_tables, docs=docs.filter("format = 'pdf'").select("upload_id", "path")).bronze
+    wb_bronze = pb.workbook_stages(
+        listing, docs=docs.filter("format <> 'pdf'").select("upload_id", "path", "sheet_name")
+    ).bronze
+    replays = accepted.filter("from_bronze").select(_stored_path().alias("file_path"), "source_path")
+    stored = replay_bronze(store.join(replays, "file_path", "left_semi")).withColumnRenamed("doc_id", "file_path")
+    replayed = stored.join(replays, "file_path").withColumnRenamed("source_path", "doc_id").drop("file_path")
+    bronze = pdf_bronze.unionByName(wb_bronze).unionByName(replayed)
+    supported, _ = outline.split_supported(all_profiles(user_profiles))
+    forced = accepted.select(F.col("source_path").alias("doc_id"), F.col("profile_name").alias("profile"))
+    silver = silver_from_annotated(annotate(bronze, supported, candidates=list(BUILTIN_PROFILES), forced=forced))
+    out = silver.join(accepted.select(F.col("source_path").alias("doc_id"), "request_id"), "doc_id")
+    return out.withColumn("source_file", lst.file_name(F.col("doc_id"))).select(*SILVER_COLUMNS, "request_id")
 
 
 def stream_run_requests(
@@ -182,17 +155,5 @@ def stream_run_requests(
     user_profiles, state_dir: str, checkpoint: str,
 ) -> DataFrame:
     """Consume the request feed until caught up, then serve each path's effective request."""
-    os.makedirs(state_dir, exist_ok=True)
-    schema = spark.read.parquet(requests_path).schema
-    stream = _stream_source(spark.readStream.schema(schema), requests_path)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, bid: apply_request_batch(df, bid, state_dir))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    eff = _current(spark, state_dir, "effective")
-    if eff is None:
-        eff = spark.createDataFrame([], schema)
-    return serve_requests(eff, listing, pdf_tables, store, user_profiles, state_dir)
+    effective = effective_requests(spark, requests_path, state_dir, checkpoint)
+    return serve_requests(effective, listing, pdf_tables, store, user_profiles, state_dir)
