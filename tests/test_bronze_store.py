@@ -30,3 +30,24 @@ def test_replay_and_validate(spark):
         ("data/bronze/b.json", T1): ("invalid_json", None),
         ("data/bronze/c.json", T1): ("not_array", None),
     }
+
+
+def test_only_whole_arrays_of_objects_are_replayed(spark):
+    bodies = {
+        "number": '[{"tt": 1.10, "chi_tiet": "x: 5, \\"7"}, {"tt": 1e5}]',
+        "null element": '[{"tt": "1"}, null]',
+        "text after": '[{"tt": "1"}] x',
+        "two arrays": '[{"tt": "1"}], [{"tt": "2"}]',
+        "empty": "",
+    }
+    store = spark.createDataFrame([(k, T1, v) for k, v in bodies.items()], SCHEMA)
+    got = {(r["doc_id"], r["row_ord"]): (r["seq_no"], r["detail_code"]) for r in replay_bronze(store).collect()}
+    assert got == {("number", 1): ("1.10", 'x: 5, "7'), ("number", 2): ("1e5", None)}
+    kinds = {r["file_path"]: r["kind"] for r in validate_bronze_store(store).collect()}
+    assert kinds == {
+        "number": "non_string_value",
+        "null element": "not_array",
+        "text after": "invalid_json",
+        "two arrays": "invalid_json",
+        "empty": "invalid_json",
+    }

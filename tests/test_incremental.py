@@ -1,10 +1,12 @@
-"""Incremental ingest over a growing listing ends equal to one full corpus run."""
+"""Incremental ingest over a growing listing, also when a run stops midway."""
 
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from taskgrid.layer_store import LayerStore
 from taskgrid.plans import corpus as pc
 
 
@@ -20,3 +22,34 @@ def test_incremental_equals_full_run(spark, data_dir):
     again = pc.incremental_ingest(listing, tables, state)
     full = pc.run_corpus(listing, tables).silver
     assert sorted(again.collect()) == sorted(full.collect())
+
+
+def test_a_stopped_run_keeps_its_finished_batches(spark, data_dir, monkeypatch):
+    d = os.path.join(data_dir, "sf0.001")
+    listing = spark.read.parquet(os.path.join(d, "source_files.parquet"))
+    tables = spark.read.parquet(os.path.join(d, "pdf_tables.parquet"))
+    state = os.path.join(tempfile.mkdtemp(prefix="ingest-"), "state")
+    documents = listing.select("path").distinct().count()
+    add, calls = LayerStore.add, []
+
+    def add_once(store, batch, layers):
+        calls.append(1)
+        if len(calls) == 2:
+            # Stops after the first layer is written, before the commit.
+            layers["bronze"].withColumn("batch", F.lit("half")).write.mode("append").partitionBy("batch").parquet(f"{state}/bronze")
+            raise RuntimeError("stopped")
+        add(store, batch, layers)
+
+    monkeypatch.setattr(LayerStore, "add", add_once)
+    with pytest.raises(RuntimeError, match="stopped"):
+        pc.incremental_ingest(listing, tables, state, batch_documents=documents // 2)
+    monkeypatch.setattr(LayerStore, "add", add)
+    store = LayerStore(spark, state)
+    finished = {r["doc_id"]: r["batch"] for r in store.commits().collect()}
+    assert 0 < len(finished) < documents
+    got = pc.incremental_ingest(listing, tables, state)
+    after = {r["doc_id"]: r["batch"] for r in store.commits().collect()}
+    assert len(after) == documents and finished.items() <= after.items()
+    full = pc.run_corpus(listing, tables)
+    assert sorted(got.collect()) == sorted(full.silver.collect())
+    assert store.read("bronze").count() == full.bronze.count()
