@@ -137,10 +137,3 @@ def project_task_codes(rows: DataFrame) -> DataFrame:
         .withColumn("depth", F.size("path").cast("int"))
         .withColumn("depth", F.when(F.col("path").isNotNull(), F.col("depth")))
     )
-
-
-def is_empty_any(cols: Sequence[str]) -> Column:
-    out = F.lit(True)
-    for c in cols:
-        out = out & is_empty(c)
-    return out

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,11 +73,3 @@ def read_silver_json(spark: SparkSession, path: str) -> DataFrame:
 
 def write_json(df: DataFrame, path: str) -> None:
     df.write.option("ignoreNullFields", "false").json(path)
-
-
-def write_parquet(df: DataFrame, path: str) -> None:
-    df.write.parquet(path)
-
-
-def layer_path(root: str, layer: str) -> str:
-    return os.path.join(root, layer)

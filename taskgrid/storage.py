@@ -7,7 +7,6 @@ executors without recomputing from the sources.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -29,22 +28,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         d = tempfile.mkdtemp(prefix="taskgrid-ckpt-")
         sc.setCheckpointDir(d)
-    return local_path(d)
-
-
-def local_path(path: str) -> str:
-    """Drop a ``file:`` scheme so local folders work with both Spark and os calls."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+    return d.rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for this run's output ``name``."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, "taskgrid", f"{name}-{uuid.uuid4().hex}")
+    return f"{checkpoint_dir(spark)}/taskgrid/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
