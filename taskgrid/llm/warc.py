@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 
-from taskgrid.storage import work_path
+from taskgrid.storage import materialize, work_path
 
 #: Pages with fewer bytes are always stored whole.
 MIN_REVISIT_BYTES = 1000
@@ -53,12 +53,14 @@ def write_archives(pages: DataFrame, path: str) -> None:
     stored = pages.select(
         "page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("size")
     )
-    copies = (
+    # Written first, so that Spark knows its size and moves the pages only if there are many copies.
+    copies = materialize(
         stored.filter(F.col("size") >= MIN_REVISIT_BYTES)
         .groupBy("digest")
         .agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
         .filter("n > 1")
-        .select("digest", "original")
+        .select("digest", "original"),
+        "page_copies",
     )
     # Equal digests mean equal sizes, so small pages find no copies here.
     joined = stored.join(copies, "digest", "left")
