@@ -111,8 +111,9 @@ class Profile:
     drop_fields: tuple[str, ...] = field(default_factory=tuple)
 
     @property
-    def supported(self) -> bool:
-        return self.parser in ("relative", "absolute")
+    def key(self) -> str:
+        """Tells schemes apart in column names, also two of the same name."""
+        return f"{self.rank}_{self.name.encode().hex()}"
 
 
 NUMBER_LETTER = Profile(

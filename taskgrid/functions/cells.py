@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import sys
 
-from decimal import Decimal
-
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -16,19 +14,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def shortest_decimal_text(x: float) -> str | None:
-    """Shortest round-trip decimal of a double in positional notation, one fractional digit at least."""
-    if x is None or x != x:
-        return None
-    if x in (float("inf"), float("-inf")):
-        return "inf" if x > 0 else "-inf"
-    text = format(Decimal(repr(float(x))), "f")
-    if "." not in text:
-        text += ".0"
-    return text
-
-
 @F.pandas_udf("string")
 def shortest_decimal(values: pd.Series) -> pd.Series:
-    """Vectorised wrapper of shortest_decimal_text (Java's double printing is not always shortest)."""
-    return values.map(lambda v: None if pd.isna(v) else shortest_decimal_text(v))
+    """Shortest decimal that reads back as the same double (Java's own printing is not always shortest)."""
+    return values.map(lambda v: None if pd.isna(v) else repr(float(v)))

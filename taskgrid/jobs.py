@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from taskgrid.config import BUILTIN_PROFILES, DECIMAL_INDEX, DOTTED_CODE, FIELDS, NUMBER_LETTER, all_profiles
 from taskgrid.functions.text import normalize_header
 from taskgrid.functions.text import unwrap_text as unwrap
-from taskgrid.operators import headers, layout, outline, reports, tree
+from taskgrid.operators import layout, outline, reports, tree
 from taskgrid.plans import bronze as pb
 from taskgrid.plans import corpus as pc
 from taskgrid.plans.silver import annotate, deliverable_coverage as coverage_of, quality_issues as issues_of
@@ -76,13 +76,12 @@ def normalize_headers(spark, d):
 
 
 def match_headers(spark, d):
-    cells = layout.header_cells(_pieces(spark, d))
-    return headers.match_headers(cells, layout.PIECE)
+    return layout.read_piece_headers(_pieces(spark, d)).select(*layout.PIECE, F.inline("matches"))
 
 
 def resolve_header_conflicts(spark, d):
-    cells = layout.header_cells(_pieces(spark, d))
-    return headers.resolve_header_conflicts(headers.match_headers(cells, layout.PIECE), layout.PIECE)
+    read = layout.read_piece_headers(_pieces(spark, d))
+    return read.select(*layout.PIECE, F.explode("mapping").alias("col_idx", "field"))
 
 
 def _classified(spark, d):

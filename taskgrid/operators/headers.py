@@ -1,96 +1,126 @@
-"""Header recognition: map header cells to standard fields by synonym, resolve conflicts,
-classify task tables and count header rows.
+"""Header recognition: the standard field of each column, and whether a table is a task table.
 
-Header cells are long-form rows ``<key cols>, row_idx, col_idx, text``; the synonym dictionary
-is a fixed 17-row table broadcast to a nested-loop join (its size does not grow with the data).
+The header cells of a table are an array within its row, so recognising them needs no shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taskgrid.config import EXACT_MATCH_MAX_LEN, FIELD_RANK, FIELDS, REQUIRED_FIELDS, SYNONYMS
+from taskgrid.config import EXACT_MATCH_MAX_LEN, FIELDS, REQUIRED_FIELDS, SYNONYMS
 from taskgrid.functions.text import normalize_header
 
 
-def synonym_table(spark: SparkSession, synonyms: dict[str, Sequence[str]] = SYNONYMS) -> DataFrame:
-    rows = [(f, FIELD_RANK.get(f, 99), s.lower()) for f, syns in synonyms.items() for s in syns]
-    return spark.createDataFrame(rows, "field string, field_rank int, syn string")
+@dataclass(frozen=True)
+class HeaderRules:
+    """The header texts of each field, and the fields that a task table must have."""
 
+    synonyms: Mapping[str, Sequence[str]] = field(default_factory=lambda: SYNONYMS)
+    required: Sequence[str] = REQUIRED_FIELDS
 
-def normalize_cells(cells: DataFrame) -> DataFrame:
-    """Add ``norm``: header text stripped, white space collapsed, lower-cased."""
-    return cells.withColumn("norm", normalize_header("text"))
 
+DEFAULT_RULES = HeaderRules()
 
-def raw_matches(cells: DataFrame, keys: Sequence[str], synonyms: DataFrame | None = None) -> DataFrame:
-    """Every (cell, field) pair where the normalised cell matches a synonym of the field.
 
-    Short synonyms (3 characters or fewer) must equal the cell; longer ones may be contained.
-    One row per (keys, row_idx, col_idx, field) with ``is_exact``: the cell equals a synonym.
-    """
-    syn = synonyms if synonyms is not None else synonym_table(cells.sparkSession)
-    c = normalize_cells(cells).filter(F.col("norm") != F.lit(""))
-    cond = F.when(F.length(F.col("syn")) <= EXACT_MATCH_MAX_LEN, F.col("norm") == F.col("syn")).otherwise(
-        F.contains(F.col("norm"), F.col("syn"))
-    )
-    m = c.join(F.broadcast(syn), cond, "inner")
-    # A cell equal to a synonym of the field also matches it, so exactness is visible here.
-    return m.groupBy(*keys, "row_idx", "col_idx", "field", "field_rank").agg(
-        F.bool_or(F.col("norm") == F.col("syn")).alias("is_exact")
+def grid_cells(rows: Column) -> Column:
+    """Rows of texts as one array of cells: row_idx, col_idx and text."""
+    none = F.array().cast("array<string>")
+    return F.flatten(
+        F.transform(
+            rows,
+            lambda row, r: F.transform(
+                F.coalesce(row, none),
+                lambda text, c: F.struct(r.alias("row_idx"), c.alias("col_idx"), text.alias("text")),
+            ),
+        )
     )
 
 
-def match_headers(cells: DataFrame, keys: Sequence[str], synonyms: DataFrame | None = None) -> DataFrame:
-    """Per column, the first row with a matching cell decides; there the lowest-rank field wins.
+def _field_of(text: Column, rules: HeaderRules) -> Column:
+    """The first field in rank order with a synonym that fits ``text``, and whether it equals one.
 
-    Output: keys, col_idx, field, is_exact, match_row (one row per mapped column, before conflicts).
+    Short synonyms must be the whole text; longer ones may stand within it.
+    """
+    found = F.lit(None).cast("struct<field:string,is_exact:boolean>")
+    for name in reversed(FIELDS):
+        synonyms = [s.lower() for s in rules.synonyms.get(name, ())]
+        if synonyms:
+            exact = fits = text.isin(synonyms)
+            for synonym in synonyms:
+                if len(synonym) > EXACT_MATCH_MAX_LEN:
+                    fits |= text.contains(synonym)
+            found = F.when(fits, F.struct(F.lit(name).alias("field"), exact.alias("is_exact"))).otherwise(found)
+    return found
+
+
+def read_headers(df: DataFrame, cells: Column, rules: HeaderRules = DEFAULT_RULES) -> DataFrame:
+    """Add what the header ``cells`` of each row (an array of row_idx, col_idx, text) say.
+
+    * ``matches``: the field of each column, from its first row that matches any: col_idx, field,
+      is_exact and match_row;
+    * ``mapping``: column -> field with one column for each field. An exact match beats a partial one,
+      then the one found first wins, by row, then column;
+    * ``fields``: the mapped fields in rank order;
+    * ``is_header``: whether all required fields are mapped;
+    * ``header_rows``: the number of rows down to the last one in which any cell matches.
     """
-    m = raw_matches(cells, keys, synonyms)
-    best = m.groupBy(*keys, "col_idx").agg(
-        F.min_by(F.struct("field", "is_exact", "row_idx"), F.struct("row_idx", "field_rank")).alias("_w")
+    normal = F.transform(
+        cells,
+        lambda c: F.struct(
+            c["col_idx"].alias("col_idx"), c["row_idx"].alias("match_row"), normalize_header(c["text"]).alias("text")
+        ),
     )
-    return best.select(
-        *keys, "col_idx", F.col("_w.field").alias("field"), F.col("_w.is_exact").alias("is_exact"),
-        F.col("_w.row_idx").alias("match_row"),
+    found = F.transform(
+        normal,
+        lambda c: F.struct(
+            c["col_idx"].alias("col_idx"), c["match_row"].alias("match_row"), _field_of(c["text"], rules).alias("found")
+        ),
     )
-
-
-def resolve_header_conflicts(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one column per field: an exact match beats a partial one, then the lowest column."""
-    w = Window.partitionBy(*keys, "field").orderBy(F.col("is_exact").desc(), F.col("col_idx"))
-    return (
-        matches.withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-        .select(*keys, "col_idx", "field")
+    df = df.withColumn("_hits", F.filter(found, lambda h: h["found"].isNotNull()))
+    first = F.filter(
+        "_hits",
+        lambda h: ~F.exists(
+            "_hits", lambda o: (o["col_idx"] == h["col_idx"]) & (o["match_row"] < h["match_row"])
+        ),
+    )
+    df = df.withColumn(
+        "matches",
+        F.transform(
+            first,
+            lambda h: F.struct(
+                h["col_idx"].alias("col_idx"),
+                h["found"]["field"].alias("field"),
+                h["found"]["is_exact"].alias("is_exact"),
+                h["match_row"].alias("match_row"),
+            ),
+        ),
     )
 
+    def order(m: Column) -> Column:
+        return F.struct((~m["is_exact"]).alias("a"), m["match_row"].alias("b"), m["col_idx"].alias("c"))
 
-def rank_ordered_fields(fields_col) -> F.Column:
-    """Sort an array of field names by field rank."""
-    order = F.array(*[F.lit(f) for f in FIELDS])
-    return F.filter(order, lambda f: F.array_contains(fields_col, f))
-
-
-def mappings(resolved: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key: mapping map<int,string> (column -> field), fields in rank order, is_header."""
-    agg = resolved.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("col_idx").cast("int"), "field"))).alias("mapping"),
-        F.collect_list("field").alias("_fields"),
+    kept = F.filter(
+        "matches",
+        lambda m: ~F.exists("matches", lambda o: (o["field"] == m["field"]) & (order(o) < order(m))),
     )
-    required = F.array(*[F.lit(f) for f in REQUIRED_FIELDS])
-    return agg.select(
-        *keys,
+    df = df.withColumn(
         "mapping",
-        rank_ordered_fields(F.col("_fields")).alias("fields"),
-        (F.size(F.array_except(required, F.col("_fields"))) == 0).alias("is_header"),
+        F.map_from_entries(F.transform(kept, lambda m: F.struct(m["col_idx"].cast("int"), m["field"]))),
     )
+    df = df.withColumn("fields", rank_ordered_fields(F.map_values("mapping")))
+    complete = F.lit(True)
+    for name in rules.required:
+        complete &= F.array_contains("fields", name)
+    last = F.array_max(F.transform("_hits", lambda h: h["match_row"]))
+    return df.withColumns(
+        {"is_header": complete, "header_rows": F.coalesce(last + 1, F.lit(0)).cast("int")}
+    ).drop("_hits")
 
 
-def header_depth(cells: DataFrame, keys: Sequence[str], synonyms: DataFrame | None = None) -> DataFrame:
-    """1 + index of the last scanned row where any cell matches any field (0 if none)."""
-    m = raw_matches(cells, keys, synonyms)
-    return m.groupBy(*keys).agg((F.max("row_idx") + 1).cast("int").alias("header_rows"))
+def rank_ordered_fields(names: Column) -> Column:
+    """Sort an array of field names by field rank."""
+    return F.filter(F.array(*map(F.lit, FIELDS)), lambda f: F.array_contains(names, f))

@@ -6,7 +6,7 @@ Workbook cells are long-form (upload_id, sheet_index, row_idx, col_idx, ...).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taskgrid.config import FIELDS, IDENTIFIER_FIELDS, MIN_COLUMNS, PDF_HEADER_ROWS, SHEET_HEADER_SCAN
@@ -15,6 +15,8 @@ from taskgrid.operators import headers
 from taskgrid.operators.scan import running_count
 
 PIECE = ["upload_id", "page", "tbl"]
+#: Pages of a document whose pieces and rows are counted together.
+PAGE_BLOCK = 256
 
 
 # ---------------------------------------------------------------- PDF pieces
@@ -34,23 +36,15 @@ def header_cells(pieces: DataFrame, n_rows: int = PDF_HEADER_ROWS) -> DataFrame:
     return rows.select(*PIECE, "row_idx", F.posexplode("_row").alias("col_idx", "text"))
 
 
-def classify_tables(shaped: DataFrame) -> DataFrame:
+def read_piece_headers(pieces: DataFrame, rules: headers.HeaderRules = headers.DEFAULT_RULES) -> DataFrame:
+    """Add what the first rows of each piece say about its columns (see headers.read_headers)."""
+    return headers.read_headers(pieces, headers.grid_cells(F.slice("grid", 1, PDF_HEADER_ROWS)), rules)
+
+
+def classify_tables(shaped: DataFrame, rules: headers.HeaderRules = headers.DEFAULT_RULES) -> DataFrame:
     """Per shaped piece: mapping of its first two rows, fields in rank order, is_header, header_rows."""
-    cells = header_cells(shaped)
-    resolved = headers.resolve_header_conflicts(headers.match_headers(cells, PIECE), PIECE)
-    maps = headers.mappings(resolved, PIECE)
-    depth = headers.header_depth(cells, PIECE)
-    out = shaped.select(*PIECE, "n_cols").join(maps, PIECE, "left").join(depth, PIECE, "left")
-    return out.select(
-        *PIECE,
-        "n_cols",
-        F.coalesce("is_header", F.lit(False)).alias("is_header"),
-        F.coalesce("fields", F.array().cast("array<string>")).alias("fields"),
-        F.coalesce("mapping", F.create_map().cast("map<int,string>")).alias("mapping"),
-        F.when(F.coalesce("is_header", F.lit(False)), F.coalesce("header_rows", F.lit(0))).otherwise(F.lit(0)).alias(
-            "header_rows"
-        ),
-    )
+    depth = F.when(F.col("is_header"), F.col("header_rows")).otherwise(0).alias("header_rows")
+    return read_piece_headers(shaped, rules).select(*PIECE, "n_cols", "is_header", "fields", "mapping", depth)
 
 
 def chain_continuations(classified: DataFrame) -> DataFrame:
@@ -60,36 +54,27 @@ def chain_continuations(classified: DataFrame) -> DataFrame:
     of that width continues the table with that mapping; other pieces are skipped. A page without
     any accepted piece (including a page with no pieces at all) ends the chain.
 
-    Header groups are numbered by a running count of headers; per group, the chain breaks at the
-    first page after the header page that is missing or has no piece of the header's width.
+    Pieces are grouped by a running count of headers; a group ends before its first page that
+    follows a page with accepted pieces and has none itself.
     """
-    w_order = Window.partitionBy("upload_id").orderBy("page", "tbl").rowsBetween(Window.unboundedPreceding, 0)
-    df = classified.withColumn("_h", F.sum(F.col("is_header").cast("int")).over(w_order))
-    head = classified.filter("is_header").select(
-        "upload_id", "page", "tbl", "n_cols", "mapping", "header_rows"
-    )
-    w_h = Window.partitionBy("upload_id").orderBy("page", "tbl")
-    head = head.withColumn("_h", F.row_number().over(w_h)).select(
-        "upload_id", "_h", F.col("n_cols").alias("_width"), F.col("mapping").alias("_hmap"), F.col("page").alias("_hpage")
+    df = running_count(
+        classified, ["upload_id"], ["page", "tbl"], F.col("is_header"), "_h", position_col="page", rows_per_block=PAGE_BLOCK
+    ).filter("_h > 0")
+    head = df.filter("is_header").select(
+        "upload_id", "_h", F.col("n_cols").alias("_width"), F.col("mapping").alias("_hmap")
     )
-    df = df.join(head, ["upload_id", "_h"], "left")
-    df = df.withColumn("_eligible", (F.col("_h") > 0) & (F.col("is_header") | (F.col("n_cols") == F.col("_width"))))
-    pages = df.filter(F.col("_h") > 0).groupBy("upload_id", "_h", "page").agg(F.bool_or("_eligible").alias("_ok"))
-    w_p = Window.partitionBy("upload_id", "_h").orderBy("page")
-    pages = pages.withColumn("_prev", F.lag("page").over(w_p))
-    marker = F.least(
-        F.when(~F.col("_ok"), F.col("page")),
-        F.when(F.col("page") - F.col("_prev") > 1, F.col("_prev") + 1),
+    fitting = df.join(head, ["upload_id", "_h"]).filter("is_header or n_cols = _width")
+    pages = fitting.select("upload_id", "_h", "page").distinct()
+    following = pages.withColumn("page", F.col("page") + 1)
+    breaks = following.join(pages, ["upload_id", "_h", "page"], "left_anti").groupBy("upload_id", "_h").agg(
+        F.min("page").alias("_break")
     )
-    breaks = pages.groupBy("upload_id", "_h").agg(F.min(marker).alias("_break"))
-    df = df.join(breaks, ["upload_id", "_h"], "left")
-    accepted = df.filter(F.col("_eligible") & (F.col("_break").isNull() | (F.col("page") < F.col("_break"))))
-    return accepted.select(
+    return fitting.join(breaks, ["upload_id", "_h"]).filter("page < _break").select(
         *PIECE,
         (~F.col("is_header")).alias("is_continuation"),
         "n_cols",
         F.when(F.col("is_header"), F.col("mapping")).otherwise(F.col("_hmap")).alias("mapping"),
-        F.when(F.col("is_header"), F.col("header_rows")).otherwise(F.lit(0)).alias("header_rows"),
+        "header_rows",
     )
 
 
@@ -135,7 +120,7 @@ def concat_pieces(records: DataFrame) -> DataFrame:
     """Add ``pos``: 1-based rank by (page, tbl, row_idx) within the upload."""
     return running_count(
         records, ["upload_id"], ["page", "tbl", "row_idx"], F.lit(True), "pos",
-        block_cols=[F.col("page"), F.col("tbl")],
+        position_col="page", rows_per_block=PAGE_BLOCK,
     )
 
 
@@ -157,7 +142,7 @@ def merge_fragments(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("_frag", has_ident & all_empty & (F.col("pos") > 1))
     rows = running_count(
         rows, ["upload_id"], ["page", "tbl", "row_idx"], ~F.col("_frag"), "row_ord",
-        block_cols=[F.col("page"), F.col("tbl")],
+        position_col="page", rows_per_block=PAGE_BLOCK,
     )
     parts = F.sort_array(F.collect_list(F.struct("pos", *FIELDS)))
     aggs = [F.min_by(F.struct(*FIELDS), F.col("pos")).alias("_anchor"), parts.alias("_parts"),
@@ -219,12 +204,14 @@ def cells_to_text(cells: DataFrame) -> DataFrame:
 
     date -> dd/MM/yyyy; a number stored as an integer literal -> its digits; other numbers ->
     shortest round-trip decimal with at least one fractional digit; boolean -> True/False;
-    string -> stripped. "" becomes null.
+    string -> stripped. "" becomes null. Doubles from 1e16 on and below 1e-4 take an exponent.
     """
     from taskgrid.functions.cells import shortest_decimal
 
-    integer_literal = F.col("text").rlike(r"^[+-]?\d+$")
-    number = F.when(integer_literal, F.regexp_replace(F.col("text"), r"^\+", "")).otherwise(shortest_decimal(F.col("number")))
+    literal = strip_ws("text")
+    # An integer's own digits: no plus sign, no leading zeros, no minus before zero.
+    integer = F.regexp_replace(literal, r"^(?:\+|-(?=0+$))?(-?)0*(?=\d)", "$1")
+    number = F.when(literal.rlike(r"^[+-]?\d+$"), integer).otherwise(shortest_decimal(F.col("number")))
     out = (
         F.when(F.col("kind") == "date", F.date_format(F.col("time"), "dd/MM/yyyy"))
         .when(F.col("kind") == "number", number)
@@ -234,16 +221,16 @@ def cells_to_text(cells: DataFrame) -> DataFrame:
     return cells.withColumn("text_out", F.when(out != F.lit(""), out))
 
 
-def find_header_row(text_cells: DataFrame) -> DataFrame:
+def find_header_row(text_cells: DataFrame, rules: headers.HeaderRules = headers.DEFAULT_RULES) -> DataFrame:
     """Per sheet: the first of the top rows that qualifies as a task header by itself."""
-    top = text_cells.filter(F.col("row_idx") < SHEET_HEADER_SCAN).select(
-        *CELL_KEY, "row_idx", "col_idx", F.col("text_out").alias("text")
+    cell = F.struct(F.lit(0).alias("row_idx"), "col_idx", F.col("text_out").alias("text"))
+    top = (
+        text_cells.filter(F.col("row_idx") < SHEET_HEADER_SCAN)
+        .groupBy(*CELL_KEY, F.col("row_idx").alias("header_row"))
+        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
     )
-    keys = [*CELL_KEY, "header_row"]
-    top = top.withColumnRenamed("row_idx", "header_row").withColumn("row_idx", F.lit(0))
-    resolved = headers.resolve_header_conflicts(headers.match_headers(top, keys), keys)
-    maps = headers.mappings(resolved, keys).filter("is_header")
-    return maps.groupBy(*CELL_KEY).agg(
+    found = headers.read_headers(top, F.col("cells"), rules).filter("is_header")
+    return found.groupBy(*CELL_KEY).agg(
         F.min_by(F.struct("header_row", "mapping", "fields"), F.col("header_row")).alias("_h")
     ).select(*CELL_KEY, "_h.header_row", "_h.mapping", F.col("_h.fields").alias("present_fields"))
 

@@ -23,7 +23,7 @@ class UnsupportedProfileError(ValueError):
 
 
 def path_col_name(profile: Profile) -> str:
-    return "_path__" + re.sub(r"\W", "_", profile.name)
+    return "_path__" + profile.key
 
 
 def java_level_pattern(pattern: str) -> str:
@@ -101,14 +101,17 @@ def add_relative_path(
             gs.append(f"{tmp}g{k}")
     df = df.withColumn(out_col, F.when(F.col(tmp + "v1"), F.array(F.col(tmp + "seg"))).cast(PATH_TYPE))
     for k in range(2, len(jp) + 1):
-        keys = [key, *gs[: k - 1]]
-        opener = df.filter(F.col(f"{tmp}v{k - 1}")).select(*keys, F.col(out_col).alias(tmp + "up"))
-        df = df.join(opener, keys, "left").withColumn(
+        # Rows of other levels have no opener; keys of their own keep them from piling up on one.
+        at = F.when(F.col(f"{tmp}v{k}"), F.col(gs[k - 2])).otherwise(-F.col(pos))
+        keys = [key, *gs[: k - 2], tmp + "at"]
+        opener = df.filter(F.col(f"{tmp}v{k - 1}")).withColumn(tmp + "at", F.col(gs[k - 2]))
+        opener = opener.select(*keys, F.col(out_col).alias(tmp + "up"))
+        df = df.withColumn(tmp + "at", at).join(opener, keys, "left").withColumn(
             out_col,
             F.when(F.col(f"{tmp}v{k}"), F.concat(F.col(tmp + "up"), F.array(F.col(tmp + "seg")))).otherwise(
                 F.col(out_col)
             ),
-        ).drop(tmp + "up")
+        ).drop(tmp + "up", tmp + "at")
     drop = [tmp + "lvl", tmp + "seg"] + [f"{tmp}v{k}" for k in range(1, len(jp) + 1)] + gs
     return df.drop(*drop)
 
@@ -150,20 +153,21 @@ def score_columns(profiles: Sequence[Profile]) -> list[Column]:
     out = []
     for p in profiles:
         c = F.col(path_col_name(p))
-        out.append(F.count_if(F.size(c) >= 2).alias("_score__" + p.name))
-        out.append(F.count(c).alias("_npaths__" + p.name))
+        out.append(F.count_if(F.size(c) >= 2).alias("_score__" + p.key))
+        out.append(F.count(c).alias("_npaths__" + p.key))
     return out
 
 
 def choose_profile(profiles: Sequence[Profile]) -> Column:
-    """Best score wins; ties and all-zero scores go to the lowest rank."""
+    """Best score wins; ties and all-zero scores go to the earliest candidate."""
     cands = [
         F.struct(
-            F.col("_score__" + p.name).alias("score"),
-            F.lit(-p.rank).alias("neg_rank"),
+            F.col("_score__" + p.key).alias("score"),
+            F.lit(-place).alias("place"),
             F.lit(p.name).alias("name"),
+            F.lit(p.key).alias("key"),
         )
-        for p in profiles
+        for place, p in enumerate(profiles)
     ]
     return F.array_max(F.array(*cands))
 
@@ -175,7 +179,7 @@ def score_profiles(bronze_with_paths: DataFrame, profiles: Sequence[Profile]) ->
         F.struct(
             F.lit(p.name).alias("profile"),
             F.lit(p.rank).alias("rank"),
-            F.col("_score__" + p.name).cast("bigint").alias("score"),
+            F.col("_score__" + p.key).cast("bigint").alias("score"),
         )
         for p in profiles
     ]

@@ -137,8 +137,7 @@ def order_groups(silver: DataFrame) -> DataFrame:
     """group_ord: rank of the group's first row in the document; pos: rank within the group."""
     gkey = [F.col("group_title").eqNullSafe(F.col("_gt")), F.col("group_code").eqNullSafe(F.col("_gc"))]
     firsts = silver.groupBy("doc_id", "group_title", "group_code").agg(F.min("row_ord").alias("_first"))
-    w = Window.partitionBy("doc_id").orderBy("_first")
-    firsts = firsts.withColumn("group_ord", F.row_number().over(w)).select(
+    firsts = running_count(firsts, ["doc_id"], ["_first"], F.lit(True), "group_ord", position_col="_first").select(
         F.col("doc_id").alias("_d"), F.col("group_title").alias("_gt"), F.col("group_code").alias("_gc"), "group_ord"
     )
     joined = silver.join(firsts, (F.col("doc_id") == F.col("_d")) & gkey[0] & gkey[1])
@@ -146,16 +145,23 @@ def order_groups(silver: DataFrame) -> DataFrame:
     return ranked.select("doc_id", "row_ord", F.col("group_ord").cast("int"), F.col("pos").cast("int"))
 
 
-def nest_groups(silver: DataFrame) -> DataFrame:
-    """Gold: one row per (document, group) with its tasks, in source order, nested in ``data``."""
+#: Most tasks that one row of gold holds.
+GOLD_PART = 10_000
+
+
+def nest_groups(silver: DataFrame, part_tasks: int = GOLD_PART) -> DataFrame:
+    """Gold: the tasks of each document and group, in source order, nested in ``data``.
+
+    Every ``part_tasks`` tasks of a group are one row, numbered by ``part`` from 0."""
     keys = {"doc_id", "group_title", "group_code"}
     rest = [c for c in silver.columns if c not in keys]
     ordered = order_groups(silver)
-    s = silver.join(ordered.select("doc_id", "row_ord", "group_ord"), ["doc_id", "row_ord"])
-    g = s.groupBy("doc_id", "group_ord", "group_title", "group_code").agg(
+    part = F.floor((F.col("pos") - 1) / part_tasks).cast("int")
+    s = silver.join(ordered.select("doc_id", "row_ord", "group_ord", part.alias("part")), ["doc_id", "row_ord"])
+    g = s.groupBy("doc_id", "group_ord", "part", "group_title", "group_code").agg(
         F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in ["row_ord", *[r for r in rest if r != "row_ord"]]]))).alias("data")
     )
-    return g.select("doc_id", F.col("group_ord").cast("int"), "group_title", "group_code", "data")
+    return g.select("doc_id", F.col("group_ord").cast("int"), "part", "group_title", "group_code", "data")
 
 
 def review_sample(silver: DataFrame, k: int = 5, seed: int = 0, salts: int = 64) -> DataFrame:

@@ -54,6 +54,8 @@ def running_count(
         blk_names.append(name)
         cols.append(b.alias(name))
     df = df.select("*", F.coalesce(flag.cast("long"), F.lit(0)).alias("_flag"), *cols)
+    # Rows may already be spread by the group alone, which would leave all its blocks in one task.
+    df = df.repartition(*part, *blk_names)
     local = Window.partitionBy(*part, *blk_names).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from taskgrid.config import BRONZE_COLUMNS
 from taskgrid.operators import layout
+from taskgrid.operators.headers import DEFAULT_RULES, HeaderRules
 from taskgrid.sources import listing as lst
 from taskgrid.sources import workbook as wb
 from taskgrid.storage import materialize
@@ -40,7 +41,9 @@ class PdfStages:
     bronze: DataFrame
 
 
-def pdf_stages(listing: DataFrame, pdf_tables: DataFrame, docs: DataFrame | None = None) -> PdfStages:
+def pdf_stages(
+    listing: DataFrame, pdf_tables: DataFrame, docs: DataFrame | None = None, rules: HeaderRules = DEFAULT_RULES
+) -> PdfStages:
     """Run the PDF chain: shape filter, header classification, continuation chain, header skip,
     field mapping, blank-row drop, ordering and fragment folding."""
     if docs is None:
@@ -49,7 +52,7 @@ def pdf_stages(listing: DataFrame, pdf_tables: DataFrame, docs: DataFrame | None
     else:
         pieces = pdf_tables.join(docs.select("upload_id"), "upload_id", "left_semi").dropDuplicates(layout.PIECE)
     shaped = layout.filter_table_shape(pieces)
-    classified = materialize(layout.classify_tables(shaped), "pdf_classified")
+    classified = materialize(layout.classify_tables(shaped, rules), "pdf_classified")
     accepted = materialize(layout.chain_continuations(classified), "pdf_accepted")
     data = layout.skip_header_rows(accepted, shaped)
     records = materialize(layout.concat_pieces(layout.drop_blank_rows(layout.map_records(data))), "pdf_records")
@@ -93,7 +96,12 @@ def choose_sheets(decoded: DataFrame, docs: DataFrame) -> DataFrame:
     ).select("upload_id", "sheet_index", "sheet_name", "max_row", "max_col")
 
 
-def workbook_stages(listing: DataFrame, docs: DataFrame | None = None, decoded: DataFrame | None = None) -> WorkbookStages:
+def workbook_stages(
+    listing: DataFrame,
+    docs: DataFrame | None = None,
+    decoded: DataFrame | None = None,
+    rules: HeaderRules = DEFAULT_RULES,
+) -> WorkbookStages:
     """Run the workbook chain on the chosen sheet: merge fill, cell text, header row, mapping."""
     if docs is None:
         docs = latest_of_format(listing, ("xlsx", "xlsm"))
@@ -105,7 +113,7 @@ def workbook_stages(listing: DataFrame, docs: DataFrame | None = None, decoded:
     merges = wb.merges_of(decoded).join(chosen.select(*keys), keys, "left_semi")
     filled = layout.fill_merged_cells(cells, merges)
     text = materialize(layout.cells_to_text(filled), "workbook_text")
-    header = layout.find_header_row(text)
+    header = layout.find_header_row(text, rules)
     records = layout.sheet_records(text, header)
     bronze = records.join(docs.select("upload_id", F.col("path").alias("doc_id")), "upload_id")
     return WorkbookStages(decoded, chosen, filled, text, header, _bronze_select(bronze))
@@ -115,10 +123,12 @@ def workbook_to_bronze(listing: DataFrame) -> DataFrame:
     return workbook_stages(listing).bronze
 
 
-def corpus_bronze(listing: DataFrame, pdf_tables: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
+def corpus_bronze(
+    listing: DataFrame, pdf_tables: DataFrame, decoded: DataFrame | None = None, rules: HeaderRules = DEFAULT_RULES
+) -> DataFrame:
     """Bronze of every latest supported document of the listing.
 
     ``decoded`` may hold already decoded workbook records (a superset of the latest versions).
     """
-    wb_bronze = workbook_stages(listing, decoded=decoded).bronze
-    return pdf_to_bronze(listing, pdf_tables).unionByName(wb_bronze)
+    wb_bronze = workbook_stages(listing, decoded=decoded, rules=rules).bronze
+    return pdf_stages(listing, pdf_tables, rules=rules).bronze.unionByName(wb_bronze)

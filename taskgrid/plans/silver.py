@@ -35,9 +35,9 @@ def annotate(
 ) -> DataFrame:
     """All bronze rows with the chosen scheme, paths, flags and resolved values.
 
-    ``candidates`` are the schemes detection chooses from (default: the built-in schemes among
-    ``profiles``). ``forced`` is an optional (doc_id, profile) table: only those documents are
-    processed, each with its named scheme (null: detection); unknown names give no rows. Schemes must already be supported (see outline.split_supported).
+    ``candidates`` are the schemes detection chooses from (default: all ``profiles``). ``forced`` is an optional (doc_id, profile) table: only those documents are
+    processed, each with its named scheme (null: detection); unknown names give no rows. Schemes must
+    already be supported (see outline.split_supported).
 
     Columns added: profile, joiner, keep_parents, deliverable_field, has_deliverable_col, path
     (after flat numbering and deduplication), orig_path, is_renamed, has_children, is_label,
@@ -48,31 +48,29 @@ def annotate(
     lineage of this long chain of joins and windows.
     """
     profiles = list(profiles)
-    if candidates is None:
-        builtin = {p.name for p in BUILTIN_PROFILES}
-        candidates = [p for p in profiles if p.name in builtin] or profiles
-    candidates = list(candidates)
     rows = materialize(outline.add_profile_paths(bronze, profiles), "paths")
     doc_aggs = outline.score_columns(profiles) + [
         F.array_distinct(F.flatten(F.collect_set("present_fields"))).alias("_doc_fields")
     ]
     docs = rows.groupBy("doc_id").agg(*doc_aggs)
-    detected = outline.choose_profile(candidates)["name"]
+    detected = outline.choose_profile(list(candidates or profiles))["key"]
     if forced is None:
-        docs = docs.withColumn("profile", detected)
+        docs = docs.withColumn("_key", detected)
     else:
         # Forced documents only; a null forced scheme falls back to detection.
         docs = docs.join(forced.select("doc_id", F.col("profile").alias("_forced")), "doc_id", "inner")
-        docs = docs.withColumn("profile", F.coalesce(F.col("_forced"), detected)).drop("_forced")
-        docs = docs.filter(F.col("profile").isin([p.name for p in profiles]))
-    name = F.col("profile")
+        named = _by_profile(F.col("_forced"), {p.name: F.lit(p.key) for p in reversed(profiles)})
+        docs = docs.withColumn("_key", F.when(F.col("_forced").isNull(), detected).otherwise(named))
+        docs = docs.filter("_key is not null")
+    key = F.col("_key")
     docs = docs.select(
         "doc_id",
-        "profile",
-        _by_profile(name, {p.name: F.lit(p.join_with) for p in profiles}).alias("joiner"),
-        _by_profile(name, {p.name: F.lit(p.keep_parent_as_task) for p in profiles}).alias("keep_parents"),
-        _by_profile(name, {p.name: F.lit(p.deliverable_field) for p in profiles}).alias("deliverable_field"),
-        _by_profile(name, {p.name: F.col("_npaths__" + p.name) for p in profiles}).alias("_npaths"),
+        "_key",
+        _by_profile(key, {p.key: F.lit(p.name) for p in profiles}).alias("profile"),
+        _by_profile(key, {p.key: F.lit(p.join_with) for p in profiles}).alias("joiner"),
+        _by_profile(key, {p.key: F.lit(p.keep_parent_as_task) for p in profiles}).alias("keep_parents"),
+        _by_profile(key, {p.key: F.lit(p.deliverable_field) for p in profiles}).alias("deliverable_field"),
+        _by_profile(key, {p.key: F.col("_npaths__" + p.key) for p in profiles}).alias("_npaths"),
         "_doc_fields",
     )
     docs = docs.withColumn(
@@ -82,10 +80,10 @@ def annotate(
         ),
     ).drop("_doc_fields")
     rows = rows.join(docs, "doc_id", "inner")
-    chosen = _by_profile(name, {p.name: F.col(outline.path_col_name(p)) for p in profiles})
+    chosen = _by_profile(key, {p.key: F.col(outline.path_col_name(p)) for p in profiles})
     flat = F.array(F.col("row_ord").cast("string"))
     rows = rows.withColumn("path", F.when(F.col("_npaths") == 0, flat).otherwise(chosen))
-    rows = rows.drop("_npaths", *[outline.path_col_name(p) for p in profiles])
+    rows = rows.drop("_npaths", "_key", *[outline.path_col_name(p) for p in profiles])
     rows = outline.dedupe_paths(rows)
     rows = tree.flag_parents(rows)
     rows = materialize(tree.flag_labels(rows), "flagged")
@@ -95,8 +93,10 @@ def annotate(
     return materialize(tree.project_task_codes(rows), "annotated")
 
 
-def silver_from_annotated(rows: DataFrame) -> DataFrame:
-    """Keep tasks (drop group labels), clean wrapped text and fix the silver schema."""
+def silver_from_annotated(rows: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Keep tasks (drop group labels), clean wrapped text and fix the silver schema.
+
+    ``more``: further columns of ``rows`` to keep."""
     tasks = rows.filter(~F.col("is_label"))
     for f in CLEANED_FIELDS:
         tasks = tasks.withColumn(f, unwrap_text(f))
@@ -106,7 +106,7 @@ def silver_from_annotated(rows: DataFrame) -> DataFrame:
     return tasks.select(
         *[
             F.col(c).cast("bigint").alias(c) if c == "row_ord" else F.col(c).cast("int").alias(c) if c == "depth" else F.col(c)
-            for c in SILVER_COLUMNS
+            for c in (*SILVER_COLUMNS, *more)
         ]
     )
 

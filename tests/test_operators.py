@@ -136,8 +136,6 @@ def test_merge_fragments(spark):
 
 
 def test_header_rules(spark):
-    from taskgrid.operators import headers
-
     rows = [
         # Two header rows: the second one names what the first one leaves open.
         (1, ["TT", "Nội dung", "Thời hạn", None], [None, None, "Phối hợp", "Chủ trì"]),
@@ -145,20 +143,18 @@ def test_header_rules(spark):
         (2, ["Các đơn vị chủ trì khác", "Ghi chú", "Đơn vị chủ trì", "Công việc chính"], []),
         # A short synonym has to be the whole text.
         (3, ["TT văn bản", "Sản phẩm dự kiến", "  thời\nhạn ", "Đơn vị phối hợp"], []),
+        # Of equally good matches the one in the upper row wins, also if it stands further right.
+        (4, ["", "Ghi chú", "Chủ trì", ""], ["Đơn vị thực hiện", "", "", ""]),
     ]
     df = spark.createDataFrame([(u, 0, 0, [0.0], [a, b] if b else [a]) for u, a, b in rows], PIECES)
-    cells = layout.header_cells(df)
-    res = headers.resolve_header_conflicts(headers.match_headers(cells, layout.PIECE), layout.PIECE)
-    got = {}
-    for r in res.collect():
-        got.setdefault(r["upload_id"], {})[r["col_idx"]] = r["field"]
-    assert got == {
+    read = {r["upload_id"]: r for r in layout.read_piece_headers(df).collect()}
+    assert {i: r["mapping"] for i, r in read.items()} == {
         1: {0: "seq_no", 1: "title", 2: "deadline", 3: "lead_unit"},
         2: {1: "note", 2: "lead_unit", 3: "title"},
         3: {1: "deliverable", 2: "deadline", 3: "support_unit"},
+        4: {1: "note", 2: "lead_unit"},
     }
-    depth = {r["upload_id"]: r["header_rows"] for r in headers.header_depth(cells, layout.PIECE).collect()}
-    assert depth == {1: 2, 2: 1, 3: 1}
+    assert {i: r["header_rows"] for i, r in read.items()} == {1: 2, 2: 1, 3: 1, 4: 2}
 
 
 def test_merged_ranges_are_filled_beyond_the_stored_cells(spark):
