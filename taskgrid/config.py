@@ -35,6 +35,17 @@ STORED_NAMES: dict[str, str] = {
     "outcome": "ket_qua",
     "note": "ghi_chu",
 }
+# Names under which programs that know stored files expect the columns of tasks.
+PUBLISHED_NAMES: dict[str, str] = {
+    **STORED_NAMES,
+    "group_title": "nhom_nhiem_vu",
+    "group_code": "so_nhom_nhiem_vu",
+    "task_code": "ma_nhiem_vu",
+    "parent_code": "ma_nhiem_vu_cha",
+    "depth": "cap_do",
+    "has_children": "co_nhiem_vu_con",
+    "source_file": "nguon_tai_lieu",
+}
 FROM_STORED: dict[str, str] = {v: k for k, v in STORED_NAMES.items()}
 
 # Header synonyms per field (Vietnamese header texts), in field-rank order.

@@ -10,10 +10,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskgrid.config import BUILTIN_PROFILES, DECIMAL_INDEX, DOTTED_CODE, FIELDS, NUMBER_LETTER, all_profiles
+from taskgrid.config import BUILTIN_PROFILES, DECIMAL_INDEX, DOTTED_CODE, FIELDS, NUMBER_LETTER, SYNONYMS, all_profiles
 from taskgrid.functions.text import normalize_header
 from taskgrid.functions.text import unwrap_text as unwrap
 from taskgrid.operators import layout, outline, reports, tree
+from taskgrid.operators.headers import HeaderRules
+from taskgrid.operators.similar_tasks import match_tasks
 from taskgrid.plans import bronze as pb
 from taskgrid.plans import corpus as pc
 from taskgrid.plans.silver import annotate, deliverable_coverage as coverage_of, quality_issues as issues_of
@@ -169,9 +171,19 @@ def _workbook_docs(spark, d, latest=True):
 
 def scan_workbooks(spark, d):
     decoded = pb.decoded_workbooks(_listing(spark, d), _workbook_docs(spark, d, latest=False))
+    wb.write_side_outputs(decoded, work_path(spark, "workbooks"))
     return wb.cells_of(decoded)
 
 
+def survey_workbook_sheets(spark, d):
+    """Every sheet of every current workbook; issues are also written as a dataset."""
+    docs = _workbook_docs(spark, d)
+    decoded = pb.decoded_workbooks(_listing(spark, d), docs)
+    survey = materialize(pb.survey_sheets(decoded, docs), "sheets")
+    pb.sheet_issues(decoded, docs, survey).write.parquet(work_path(spark, "sheet_issues"))
+    return survey
+
+
 def fill_merged_cells(spark, d):
     listing = _listing(spark, d)
     st = pb.workbook_stages(listing, docs=_workbook_docs(spark, d, latest=False))
@@ -422,6 +434,47 @@ def run_corpus(spark, d):
     return layers.silver
 
 
+def run_corpus_configured(spark, d):
+    """The corpus with the schemes of numbering_profiles as candidates and one more header text for deadlines."""
+    deadline = (*SYNONYMS["deadline"], "Tiến độ (nếu có)")
+    layers = pc.run_corpus(
+        _listing(spark, d),
+        _pdf_tables(spark, d),
+        output_dir=work_path(spark, "corpus"),
+        schemes=pc.user_profiles(table(spark, d, "numbering_profiles")),
+        rules=HeaderRules({**SYNONYMS, "deadline": deadline}),
+    )
+    return silver_from_annotated(layers.annotated, ["profile"])
+
+
+def _corpus_tasks(spark, d):
+    return pc.run_corpus(_listing(spark, d), _pdf_tables(spark, d)).silver
+
+
+def publish_stored_names(spark, d):
+    """All tasks under the stored field names, as written."""
+    silver = _corpus_tasks(spark, d)
+    return writers.publish_tasks(silver, reports.nest_groups(silver), work_path(spark, "published"))
+
+
+def unit_task_lists(spark, d):
+    """The tasks of each unit, written in order of units so that reading one unit skips the others."""
+    path = work_path(spark, "unit_tasks")
+    lists = reports.unit_task_lists(_corpus_tasks(spark, d))
+    lists.repartitionByRange("unit", "doc_id").sortWithinPartitions("unit", "doc_id", "row_ord").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def match_tasks_across_plans(spark, d):
+    """For each task the most similar one of another document."""
+    return match_tasks(_corpus_tasks(spark, d))
+
+
+def task_history(spark, d):
+    """Each task through all versions of its plan."""
+    return pc.task_history(_listing(spark, d), _pdf_tables(spark, d))
+
+
 def tag_provenance(spark, d):
     return run_corpus(spark, d).select("doc_id", "row_ord", "source_file")
 

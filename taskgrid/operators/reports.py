@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taskgrid.functions.compose import compose
 from taskgrid.functions.paths import proper_prefixes
-from taskgrid.functions.text import non_empty, strip_ws
+from taskgrid.functions.text import non_empty, normalize_header, strip_ws
 from taskgrid.operators.scan import running_count
 from taskgrid.storage import materialize
 
@@ -38,6 +39,26 @@ def unit_collaboration_pairs(silver: DataFrame) -> DataFrame:
     )
 
 
+def _units(cell: str) -> F.Column:
+    """The units that a composed cell names: one a line, without bullets, in lower case, each once."""
+    names = F.transform(F.split(cell, "\n"), lambda p: normalize_header(F.regexp_replace(strip_ws(p), "^-", "")))
+    return F.array_distinct(F.filter(names, lambda n: n != ""))
+
+
+def unit_task_lists(silver: DataFrame) -> DataFrame:
+    """One row for each unit, role (lead or support) and task.
+
+    A cell may name several units, separated by commas, semicolons or line breaks.
+    """
+    cells = {role: compose(F.regexp_replace(f"{role}_unit", "[,;\r]", "\n")) for role in ("lead", "support")}
+    roles = F.array(*(F.struct(F.lit(role).alias("role"), _units(role).alias("units")) for role in cells))
+    return (
+        silver.withColumns(cells)
+        .select("*", F.inline(roles))
+        .select(F.explode("units").alias("unit"), "role", "doc_id", "row_ord", "task_code", "title", "deliverable", "deadline", "source_file")
+    )
+
+
 DATE_TEXT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 
 

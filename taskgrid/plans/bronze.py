@@ -123,6 +123,46 @@ def workbook_to_bronze(listing: DataFrame) -> DataFrame:
     return workbook_stages(listing).bronze
 
 
+def survey_sheets(decoded: DataFrame, docs: DataFrame, rules: HeaderRules = DEFAULT_RULES) -> DataFrame:
+    """Every sheet of the decoded workbooks: whether it holds a task table, and its merged ranges.
+
+    ``status``: no_task_table, read (the first sheet) or missed (a task table on another sheet).
+    """
+    keys = layout.CELL_KEY
+    merges = wb.merges_of(decoded)
+    text = materialize(layout.cells_to_text(layout.fill_merged_cells(wb.cells_of(decoded), merges)), "sheet_text")
+    header = materialize(layout.find_header_row(text, rules), "sheet_headers")
+    rows = layout.sheet_records(text, header).groupBy(*keys).agg(F.count("*").alias("n"))
+    ranges = merges.groupBy(*keys).agg(
+        F.sort_array(F.collect_set(F.struct("min_row", "min_col", "max_row", "max_col"))).alias("ranges")
+    )
+    merged = F.transform(
+        F.coalesce("ranges", F.array().cast(ranges.schema["ranges"].dataType)),
+        lambda r: F.struct(*(r[c].alias(c) for c in ("min_row", "max_row", "min_col", "max_col"))),
+    )
+    status = F.when(F.col("header_row").isNull(), "no_task_table").when(F.col("sheet_index") == 0, "read").otherwise("missed")
+    return (
+        wb.sheets_of(decoded)
+        .join(docs.select("upload_id", F.col("path").alias("doc_id")), "upload_id")
+        .join(header.select(*keys, "header_row"), keys, "left")
+        .join(rows, keys, "left")
+        .join(ranges, keys, "left")
+        .select(
+            "doc_id", "sheet_index", "sheet_name", status.alias("status"), "header_row",
+            F.coalesce("n", F.lit(0)).cast("bigint").alias("bronze_rows"), merged.alias("merged"),
+        )
+    )
+
+
+def sheet_issues(decoded: DataFrame, docs: DataFrame, survey: DataFrame) -> DataFrame:
+    """Unreadable workbooks and sheets, and sheets without a task table."""
+    unreadable = wb.errors_of(decoded).join(docs.select("upload_id", F.col("path").alias("doc_id")), "upload_id")
+    columns = ["doc_id", "sheet_index", "sheet_name"]
+    return unreadable.select(*columns, F.lit("unreadable_file").alias("kind"), "detail").unionByName(
+        survey.filter("status = 'no_task_table'").select(*columns, F.col("status").alias("kind"), F.lit(None).cast("string").alias("detail"))
+    )
+
+
 def corpus_bronze(
     listing: DataFrame, pdf_tables: DataFrame, decoded: DataFrame | None = None, rules: HeaderRules = DEFAULT_RULES
 ) -> DataFrame:

@@ -4,14 +4,16 @@ incremental ingest, revision diffs and quarantine of unusable files."""
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskgrid.config import BUILTIN_PROFILES, Profile, SILVER_COLUMNS, all_profiles, load_profiles
 from taskgrid.layer_store import LayerStore
 from taskgrid.operators import layout, outline, reports
+from taskgrid.operators.headers import DEFAULT_RULES, HeaderRules
 from taskgrid.plans import bronze as pb
 from taskgrid.plans.silver import annotate, quality_issues, silver_from_annotated
 from taskgrid.sinks import writers
@@ -40,7 +42,9 @@ def layers_from_bronze(bronze: DataFrame, profiles=BUILTIN_PROFILES, forced: Dat
     return Layers(bronze, rows, silver, reports.nest_groups(silver), quality_issues(rows))
 
 
-def quarantine_bad_files(listing: DataFrame, pdf_tables: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
+def quarantine_bad_files(
+    listing: DataFrame, pdf_tables: DataFrame, decoded: DataFrame | None = None, rules: HeaderRules = DEFAULT_RULES
+) -> DataFrame:
     """Every listed file version (latest or not) that cannot yield tasks, with the first reason.
 
     empty_file, unsupported_format, unreadable_file (workbook without a readable first sheet),
@@ -50,14 +54,14 @@ def quarantine_bad_files(listing: DataFrame, pdf_tables: DataFrame, decoded: Dat
     pdf_docs = versions.filter(F.col("format") == "pdf").select("upload_id", "path")
     wb_docs = versions.filter(F.col("format").isin("xlsx", "xlsm")).select("upload_id", "path")
     pieces = pdf_tables.join(pdf_docs.select("upload_id"), "upload_id", "left_semi").dropDuplicates(layout.PIECE)
-    classified = layout.classify_tables(layout.filter_table_shape(pieces))
+    classified = layout.classify_tables(layout.filter_table_shape(pieces), rules)
     pdf_ok = layout.chain_continuations(classified).select("upload_id").distinct()
     if decoded is None:
         decoded = pb.decoded_workbooks(listing, wb_docs)
     first = wb.sheets_of(decoded).filter(F.col("sheet_index") == 0).select("upload_id").distinct()
     first_err = wb.errors_of(decoded).filter(F.col("sheet_index").isNull() | (F.col("sheet_index") == 0))
     readable = first.join(first_err.select("upload_id"), "upload_id", "left_anti")
-    st = pb.workbook_stages(listing, docs=wb_docs, decoded=decoded)
+    st = pb.workbook_stages(listing, docs=wb_docs, decoded=decoded, rules=rules)
     wb_ok = st.header.select("upload_id").distinct()
     v = (
         versions.join(pdf_ok.withColumn("_pdf_ok", F.lit(True)), "upload_id", "left")
@@ -80,13 +84,19 @@ def run_corpus(
     pdf_tables: DataFrame,
     output_dir: str | None = None,
     strict: bool = False,
+    schemes: Sequence[Profile] = (),
+    rules: HeaderRules = DEFAULT_RULES,
 ) -> Layers:
     """All latest supported documents -> bronze, silver, gold and issues.
 
     With ``output_dir`` the layers are written there (bronze Parquet, silver CSV and JSON, gold
     JSON, issues and quarantine Parquet). Unsupported or unreadable files are reported in the
     quarantine dataset and never stop the run, unless ``strict`` is set.
+
+    ``schemes`` are candidates for every document after the built-in numbering schemes. Those that
+    cannot be run are left out and listed in the dataset ``rejected_schemes``.
     """
+    supported, unsupported = outline.split_supported([*BUILTIN_PROFILES, *schemes])
     if strict:
         lst.scan_corpus(listing, strict=True)
     decoded = None
@@ -94,10 +104,10 @@ def run_corpus(
         # Decode every workbook version once: the latest feed bronze, all of them the quarantine.
         all_wb = lst.scan_corpus(listing).filter(F.col("format").isin("xlsx", "xlsm")).select("upload_id", "path")
         decoded = pb.decoded_workbooks(listing, all_wb)
-    bronze = materialize(pb.corpus_bronze(listing, pdf_tables, decoded=decoded), "corpus_bronze")
-    layers = layers_from_bronze(bronze)
+    bronze = materialize(pb.corpus_bronze(listing, pdf_tables, decoded=decoded, rules=rules), "corpus_bronze")
+    layers = layers_from_bronze(bronze, supported)
     if strict or output_dir:
-        quarantine = quarantine_bad_files(listing, pdf_tables, decoded=decoded)
+        quarantine = quarantine_bad_files(listing, pdf_tables, decoded=decoded, rules=rules)
         if strict:
             bad = quarantine.filter(F.col("kind").isin("unsupported_format", "unreadable_file", "empty_file"))
             bad = materialize(bad.join(lst.latest_supported(listing).select("upload_id"), "upload_id", "left_semi"), "unreadable_files")
@@ -106,6 +116,10 @@ def run_corpus(
         if output_dir:
             write_layers(layers, output_dir)
             quarantine.write.parquet(os.path.join(output_dir, "quarantine"))
+            rejected = [(p.name, reason) for p, reason in unsupported]
+            listing.sparkSession.createDataFrame(rejected, "profile string, reason string").write.parquet(
+                os.path.join(output_dir, "rejected_schemes")
+            )
     return layers
 
 
@@ -178,8 +192,6 @@ def build_tasks_forced_profile(store: DataFrame, profiles_df: DataFrame, request
 def plan_revision_diff(listing: DataFrame) -> DataFrame:
     """Tasks added, removed or changed between the two latest versions of re-uploaded workbooks."""
     versions = lst.scan_corpus(listing).filter(F.col("format").isin("xlsx", "xlsm"))
-    from pyspark.sql import Window
-
     w = Window.partitionBy("path").orderBy(F.col("modified_at").desc(), F.col("upload_id").desc())
     ranked = versions.withColumn("_rk", F.row_number().over(w)).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("path")))
     pair = ranked.filter((F.col("_n") >= 2) & (F.col("_rk") <= 2)).select(
@@ -203,6 +215,50 @@ def plan_revision_diff(listing: DataFrame) -> DataFrame:
     return j.select("path", "task_code", change.alias("change")).filter(F.col("change").isNotNull())
 
 
+def task_history(listing: DataFrame, pdf_tables: DataFrame) -> DataFrame:
+    """What each task of a plan said, from which version on and until when.
+
+    A row stands for a longest run of versions that hold the task's code with the same values. Of a
+    code repeated within a version the first row counts. ``valid_to`` is when the next version came, or
+    null for tasks of the latest one.
+    """
+    order = Window.partitionBy("path").orderBy("modified_at", "upload_id")
+    versions = materialize(
+        lst.scan_corpus(listing).select(
+            "upload_id", "path", "format", "modified_at",
+            F.row_number().over(order).alias("number"), F.lead("modified_at").over(order).alias("next_at"),
+        ),
+        "versions",
+    )
+    # Every version is read as a document of its own.
+    docs = versions.select("upload_id", F.concat_ws("#", "path", "upload_id").alias("path"), "format")
+    pdf = pb.pdf_stages(listing, pdf_tables, docs=docs.filter("format = 'pdf'")).bronze
+    sheets = pb.workbook_stages(listing, docs=docs.filter("format in ('xlsx', 'xlsm')")).bronze
+    silver = silver_from_annotated(annotate(materialize(pdf.unionByName(sheets), "version_bronze")))
+    values = F.struct("title", "lead_unit", "support_unit", "deliverable", "deadline")
+    tasks = (
+        silver.filter("task_code is not null")
+        .groupBy(F.substring_index("doc_id", "#", -1).cast("bigint").alias("upload_id"), "task_code")
+        .agg(F.min_by(values, "row_ord").alias("said"))
+        .join(versions, "upload_id")
+    )
+    in_order = Window.partitionBy("path", "task_code").orderBy("number")
+    goes_on = (F.lag("number").over(in_order) == F.col("number") - 1) & F.lag("said").over(in_order).eqNullSafe(F.col("said"))
+    runs = tasks.withColumn("begins", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+    return (
+        runs.withColumn("run", F.sum("begins").over(in_order))
+        .groupBy("path", "task_code", "run")
+        .agg(
+            F.min(F.struct("number", "upload_id", "modified_at", "said")).alias("first"),
+            F.max(F.struct("number", "next_at")).alias("last"),
+        )
+        .select(
+            "path", "task_code", F.col("first.upload_id").alias("from_upload_id"),
+            F.col("first.modified_at").alias("valid_from"), F.col("last.next_at").alias("valid_to"), "first.said.*",
+        )
+    )
+
+
 def layer_counts(listing: DataFrame, layers: Layers) -> DataFrame:
     docs = lst.latest_supported(listing).select(F.col("path").alias("doc_id"))
     b = layers.bronze.groupBy("doc_id").agg(F.count(F.lit(1)).alias("bronze_rows"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taskgrid.config import BRONZE_COLUMNS, FIELDS, SILVER_COLUMNS
+from taskgrid.config import BRONZE_COLUMNS, FIELDS, PUBLISHED_NAMES, SILVER_COLUMNS
 
 BOM = "\ufeff"
 
@@ -71,5 +71,20 @@ def read_silver_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).json(path)
 
 
+def _published(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(PUBLISHED_NAMES.get(f.name, f.name), f.dataType) for f in schema])
+
+
+def publish_tasks(silver: DataFrame, gold: DataFrame, path: str) -> DataFrame:
+    """Write tasks as JSON and CSV, and gold as JSON, under the stored names; return the JSON's rows."""
+    tasks = silver.toDF(*_published(silver.schema).names)
+    write_silver_json(tasks, f"{path}/tasks_json")
+    write_silver_csv(tasks, f"{path}/tasks_csv")
+    nested = T.ArrayType(_published(gold.schema["data"].dataType.elementType))
+    renamed = gold.withColumn("data", F.col("data").cast(nested))
+    write_json(renamed.toDF(*_published(renamed.schema).names), f"{path}/groups_json")
+    return silver.sparkSession.read.schema(tasks.schema).json(f"{path}/tasks_json")
+
+
 def write_json(df: DataFrame, path: str) -> None:
     df.write.option("ignoreNullFields", "false").json(path)

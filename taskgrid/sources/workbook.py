@@ -285,6 +285,12 @@ def merges_of(decoded: DataFrame) -> DataFrame:
     )
 
 
+def write_side_outputs(decoded: DataFrame, path: str) -> None:
+    """Write the merged ranges of all sheets, and the packages and sheets that can't be read."""
+    merges_of(decoded).write.parquet(f"{path}/merged_ranges")
+    errors_of(decoded).write.parquet(f"{path}/unreadable")
+
+
 def sheets_of(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("rec") == "sheet").select("upload_id", "sheet_index", "sheet_name", "max_row", "max_col")
 
