@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from taskgrid.llm.simhash import majority_bits
 from taskgrid.llm.text_arrays import KeyIndex, join_texts, mix, owners, text_chunks, word_bounds, word_hashes
+from taskgrid.storage import materialize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -186,6 +187,12 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item was found."""
-    found = find_benchmark_items(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The documents in which no benchmark item was found.
+
+    Each row is judged by itself, also where a doc_id is missing or repeated. What was found is written
+    first, so Spark knows how little it is and needn't shuffle the texts.
+    """
+    row = F.xxhash64("doc_id", "text")
+    found = find_benchmark_items(docs.select(row.alias("doc_id"), "text"), benchmark)
+    found = materialize(found.select(F.col("doc_id").alias("found_row")).distinct(), "contaminated")
+    return docs.join(found, row == found["found_row"], "left_anti")

@@ -139,6 +139,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass; rows without doc_id go, since no verdict can name them."""
-    good = judge_quality(docs.select("doc_id", "source", "text")).filter("kept").select("doc_id")
-    return docs.join(good.distinct(), "doc_id", "left_semi").select(docs.columns)
+    """The documents that pass. Each row is judged by itself, also where a doc_id is missing or repeated."""
+    row = F.xxhash64("doc_id", "source", "text")
+    judged = judge_quality(docs.select(row.alias("doc_id"), "source", "text"))
+    good = judged.filter("kept").select(F.col("doc_id").alias("good_row"))
+    return docs.join(good, row == good["good_row"], "left_semi")

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from taskgrid.llm import (
     byte_model,
     decontamination,
@@ -224,6 +225,30 @@ def test_benchmark_items(spark, docs):
     assert decontamination.find_benchmark_items(mixed, benchmark.filter("false")).count() == 0
 
 
+def test_filters_judge_each_row(spark):
+    item, good = prose(50, 30), prose(1, 80)
+    leaked = f"{prose(2, 60)} {item}"
+    rows = [(i, None, text) for i in (1, None) for text in (good, "too short", leaked)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    kept = quality_rules.keep_good_documents(docs)
+    assert sorted(r.text for r in kept.collect()) == sorted([good, leaked] * 2)
+    benchmark = spark.createDataFrame([(0, item)], "item_id bigint, text string")
+    assert [r.text for r in decontamination.keep_uncontaminated(kept, benchmark).collect()] == [good] * 2
+    assert kept.columns == docs.columns
+
+
+def test_pipeline_keeps_clean_documents(spark, tmp_path):
+    item = prose(50, 30)
+    texts = [prose(1, 80), prose(1, 80).upper(), "too short", f"{prose(2, 60)} {item}", prose(3, 90), None, prose(4, 3000)]
+    rows = [(i, f"site{i}", t, len(t or "")) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string, n_chars int")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in pieces} == {0, 4, 6}
+    assert max(r.piece for r in pieces if r.doc_id == 6) > 0
+
+
 # Addresses, numbers and keys below are made up for these tests.
 PRIVATE = [
     "write to jo.doe+x@mail.example.com, or a@b.c_d@e.f or x@y",
