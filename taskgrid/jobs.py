@@ -19,6 +19,7 @@ from taskgrid.operators.similar_tasks import match_tasks
 from taskgrid.plans import bronze as pb
 from taskgrid.plans import corpus as pc
 from taskgrid.plans.silver import annotate, deliverable_coverage as coverage_of, quality_issues as issues_of
+from taskgrid.plans.silver import bronze_to_silver as silver_of
 from taskgrid.plans.silver import silver_from_annotated
 from taskgrid.sinks import writers
 from taskgrid.sources import bronze_store as bs
@@ -302,7 +303,7 @@ def inherit_fields(spark, d):
 
 
 def _silver(spark, d):
-    return silver_from_annotated(_annotated(spark, d))
+    return silver_of(_bronze(spark, d))
 
 
 def link_parents(spark, d):
@@ -346,7 +347,7 @@ def quality_issues(spark, d):
 
 
 def order_groups(spark, d):
-    return reports.order_groups(_silver(spark, d))
+    return reports.order_groups(materialize(_silver(spark, d), "silver"))
 
 
 def review_sample(spark, d):
@@ -541,4 +542,4 @@ def rejected_requests(spark, d):
 
 def nest_groups(spark, d):
     """Gold layer of the stored bronze: one row per document and group, tasks nested in order."""
-    return reports.nest_groups(_silver(spark, d))
+    return reports.nest_groups(materialize(_silver(spark, d), "silver"))

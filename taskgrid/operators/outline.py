@@ -127,14 +127,16 @@ def add_profile_path(df: DataFrame, profile: Profile, out_col: str | None = None
 
 
 def add_profile_paths(df: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
-    """Add every scheme's path column. Relative schemes run ordered scans whose self-joins double
-    the plan, so the input of each one is written out first to keep the lineage flat."""
-    absolute = [p for p in profiles if p.parser == "absolute"]
+    """Add every scheme's path column.
+
+    Relative schemes run ordered scans that read their input twice, so ``df`` should be a written
+    table. What one of them gives is written out before the next, which keeps the lineage flat."""
     relative = [p for p in profiles if p.parser != "absolute"]
-    for p in absolute:
-        df = add_profile_path(df, p)
-    for p in relative:
-        df = add_profile_path(materialize(df, "paths_input"), p)
+    for place, p in enumerate(relative):
+        df = add_profile_path(materialize(df, "paths_input") if place else df, p)
+    for p in profiles:
+        if p.parser == "absolute":
+            df = add_profile_path(df, p)
     return df
 
 

@@ -15,12 +15,12 @@ from taskgrid.layer_store import LayerStore
 from taskgrid.operators import layout, outline, reports
 from taskgrid.operators.headers import DEFAULT_RULES, HeaderRules
 from taskgrid.plans import bronze as pb
-from taskgrid.plans.silver import annotate, quality_issues, silver_from_annotated
+from taskgrid.plans.silver import annotate, bronze_to_silver, quality_issues, silver_from_annotated
 from taskgrid.sinks import writers
 from taskgrid.sources import listing as lst
 from taskgrid.sources import workbook as wb
 from taskgrid.sources.bronze_store import replay_bronze
-from taskgrid.storage import materialize
+from taskgrid.storage import materialize, scratch_tables
 
 
 class UnreadableFileError(RuntimeError):
@@ -184,9 +184,8 @@ def build_tasks_forced_profile(store: DataFrame, profiles_df: DataFrame, request
     """Tasks of stored-bronze documents with the scheme the latest replay request names."""
     supported, _ = outline.split_supported(all_profiles(user_profiles(profiles_df)))
     forced = forced_replay_documents(requests)
-    bronze = replay_bronze(store).join(forced.select("doc_id"), "doc_id", "left_semi")
-    rows = annotate(bronze, supported, forced=forced)
-    return silver_from_annotated(rows)
+    bronze = materialize(replay_bronze(store).join(forced.select("doc_id"), "doc_id", "left_semi"), "forced_bronze")
+    return bronze_to_silver(bronze, supported, forced=forced)
 
 
 def plan_revision_diff(listing: DataFrame) -> DataFrame:
@@ -199,7 +198,7 @@ def plan_revision_diff(listing: DataFrame) -> DataFrame:
     )
     docs = pair.select("upload_id", F.concat_ws("#", "path", F.col("upload_id").cast("string")).alias("path"))
     st = pb.workbook_stages(listing, docs=docs)
-    silver = layers_from_bronze(st.bronze).silver
+    silver = bronze_to_silver(materialize(st.bronze, "version_bronze"))
     silver = silver.withColumn("upload_id", F.substring_index("doc_id", "#", -1).cast("bigint"))
     tasks = silver.join(pair, "upload_id").filter(F.col("task_code").isNotNull())
     vals = F.struct("title", "lead_unit", "support_unit", "deliverable", "deadline")
@@ -234,7 +233,7 @@ def task_history(listing: DataFrame, pdf_tables: DataFrame) -> DataFrame:
     docs = versions.select("upload_id", F.concat_ws("#", "path", "upload_id").alias("path"), "format")
     pdf = pb.pdf_stages(listing, pdf_tables, docs=docs.filter("format = 'pdf'")).bronze
     sheets = pb.workbook_stages(listing, docs=docs.filter("format in ('xlsx', 'xlsm')")).bronze
-    silver = silver_from_annotated(annotate(materialize(pdf.unionByName(sheets), "version_bronze")))
+    silver = bronze_to_silver(materialize(pdf.unionByName(sheets), "version_bronze"))
     values = F.struct("title", "lead_unit", "support_unit", "deliverable", "deadline")
     tasks = (
         silver.filter("task_code is not null")
@@ -329,6 +328,25 @@ def silver_invariants_check(layers: Layers) -> DataFrame:
 BATCH_DOCUMENTS = 10_000
 
 
+def _ingest(store: LayerStore, documents: DataFrame, listing: DataFrame, pdf_tables: DataFrame) -> None:
+    """Write all layers of ``documents`` and commit them."""
+    files = listing.join(documents.select("upload_id"), "upload_id", "left_semi")
+    workbooks = lst.latest_supported(files).filter(F.col("format") != "pdf").select("upload_id", "path")
+    decoded = pb.decoded_workbooks(files, workbooks)
+    layers = layers_from_bronze(materialize(pb.corpus_bronze(files, pdf_tables, decoded=decoded), "ingest_bronze"))
+    quarantine = quarantine_bad_files(files, pdf_tables, decoded=decoded).withColumnRenamed("path", "doc_id")
+    store.add(
+        documents,
+        {
+            "bronze": layers.bronze,
+            "silver": layers.silver,
+            "gold": layers.gold,
+            "issues": layers.issues,
+            "quarantine": quarantine,
+        },
+    )
+
+
 def incremental_ingest(
     listing: DataFrame, pdf_tables: DataFrame, state_dir: str, batch_documents: int = BATCH_DOCUMENTS
 ) -> DataFrame:
@@ -343,19 +361,6 @@ def incremental_ingest(
     batches = -(-todo.count() // batch_documents)
     for number in range(batches):
         documents = todo.filter(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == number)
-        files = listing.join(documents.select("upload_id"), "upload_id", "left_semi")
-        workbooks = lst.latest_supported(files).filter(F.col("format") != "pdf").select("upload_id", "path")
-        decoded = pb.decoded_workbooks(files, workbooks)
-        layers = layers_from_bronze(materialize(pb.corpus_bronze(files, pdf_tables, decoded=decoded), "ingest_bronze"))
-        quarantine = quarantine_bad_files(files, pdf_tables, decoded=decoded).withColumnRenamed("path", "doc_id")
-        store.add(
-            documents,
-            {
-                "bronze": layers.bronze,
-                "silver": layers.silver,
-                "gold": layers.gold,
-                "issues": layers.issues,
-                "quarantine": quarantine,
-            },
-        )
+        with scratch_tables(listing.sparkSession):
+            _ingest(store, documents, listing, pdf_tables)
     return store.read("silver") if not latest.isEmpty() else listing.sparkSession.createDataFrame([], writers.SILVER_SCHEMA)

@@ -27,7 +27,7 @@ def _by_profile(name: Column, values: dict[str, Column]) -> Column:
     return out
 
 
-def annotate(
+def annotate_once(
     bronze: DataFrame,
     profiles: Sequence[Profile] = BUILTIN_PROFILES,
     candidates: Sequence[Profile] | None = None,
@@ -44,8 +44,9 @@ def annotate(
     parent_code, group_title_raw, task_code, group_code, depth; the inherited fields hold their
     resolved values and ``raw_<field>`` their values as read.
 
-    Runs eagerly: intermediate results are written under the checkpoint folder, which bounds the
-    lineage of this long chain of joins and windows.
+    ``bronze`` should be a written table. Two intermediate results are written under the checkpoint
+    folder, which bounds the lineage of this long chain of joins and windows. The result is not, so it
+    suits jobs that read it once; see ``annotate`` for the others.
     """
     profiles = list(profiles)
     rows = materialize(outline.add_profile_paths(bronze, profiles), "paths")
@@ -90,7 +91,12 @@ def annotate(
     for f in ("lead_unit", "support_unit", "deliverable", "deadline", "title"):
         rows = rows.withColumn("raw_" + f, F.col(f))
     rows = tree.resolve_ancestors(rows)
-    return materialize(tree.project_task_codes(rows), "annotated")
+    return tree.project_task_codes(rows)
+
+
+def annotate(bronze: DataFrame, *args, **kwargs) -> DataFrame:
+    """As ``annotate_once``, written out for jobs that read the result several times."""
+    return materialize(annotate_once(bronze, *args, **kwargs), "annotated")
 
 
 def silver_from_annotated(rows: DataFrame, more: Sequence[str] = ()) -> DataFrame:
@@ -117,7 +123,7 @@ def bronze_to_silver(
     forced: DataFrame | None = None,
 ) -> DataFrame:
     """Bronze rows -> silver tasks, detecting each document's scheme among ``profiles``."""
-    return silver_from_annotated(annotate(bronze, profiles, forced=forced))
+    return silver_from_annotated(annotate_once(bronze, profiles, forced=forced))
 
 
 def deliverable_coverage(rows: DataFrame) -> DataFrame:

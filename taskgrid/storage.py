@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,4 +42,26 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh Parquet folder under the checkpoint folder and read it back."""
     path = work_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
+    for made in _open_scopes:
+        made.append(path)
     return df.sparkSession.read.parquet(path)
+
+
+_open_scopes: list[list[str]] = []
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``materialize`` writes inside the block when the block ends, also on an error.
+
+    DataFrames built inside can't be read afterwards, so write results before the block ends.
+    """
+    made: list[str] = []
+    _open_scopes.append(made)
+    try:
+        yield
+    finally:
+        _open_scopes[:] = [s for s in _open_scopes if s is not made]
+        for name in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

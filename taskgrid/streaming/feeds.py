@@ -17,7 +17,7 @@ from taskgrid.config import BUILTIN_PROFILES, SILVER_COLUMNS, all_profiles
 from taskgrid.layer_store import LayerStore
 from taskgrid.operators import outline
 from taskgrid.plans import bronze as pb
-from taskgrid.plans.silver import annotate, silver_from_annotated
+from taskgrid.plans.silver import annotate_once, silver_from_annotated
 from taskgrid.sinks import writers
 from taskgrid.sources import listing as lst
 from taskgrid.sources import workbook as wb
@@ -145,7 +145,8 @@ def serve_requests(
     bronze = pdf_bronze.unionByName(wb_bronze).unionByName(replayed)
     supported, _ = outline.split_supported(all_profiles(user_profiles))
     forced = accepted.select(F.col("source_path").alias("doc_id"), F.col("profile_name").alias("profile"))
-    silver = silver_from_annotated(annotate(bronze, supported, candidates=list(BUILTIN_PROFILES), forced=forced))
+    bronze = materialize(bronze, "requested_bronze")
+    silver = silver_from_annotated(annotate_once(bronze, supported, candidates=list(BUILTIN_PROFILES), forced=forced))
     out = silver.join(accepted.select(F.col("source_path").alias("doc_id"), "request_id"), "doc_id")
     return out.withColumn("source_file", lst.file_name(F.col("doc_id"))).select(*SILVER_COLUMNS, "request_id")
 

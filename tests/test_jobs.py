@@ -61,6 +61,28 @@ def test_reports(spark, folder):
     assert present == {"source_code", "title", "lead_unit", "support_unit", "deliverable", "deadline"}
 
 
+def test_counts_and_order(spark, folder):
+    assert rows_of(jobs.lead_unit_task_counts(spark, folder), "lead_unit", "tasks", "documents") == [("X", 4, 1), ("Z", 1, 1)]
+    assert rows_of(jobs.unit_collaboration_pairs(spark, folder), "lead_unit", "support_unit", "tasks") == [
+        ("X", "Y", 1),
+        ("Z", "Y", 1),
+    ]
+    assert dict(jobs.deadline_month_counts(spark, folder).collect()) == {"2026-03": 3, "2026-04": 1, None: 1}
+    assert rows_of(jobs.task_ancestry_closure(spark, folder), "row_ord", "ancestor_row_ord", "distance") == [
+        (2, 1, 1),
+        (3, 1, 2),
+        (3, 2, 1),
+        (4, 1, 1),
+    ]
+    assert rows_of(jobs.order_groups(spark, folder), "row_ord", "group_ord", "pos") == [
+        (1, 1, 1),
+        (2, 1, 2),
+        (3, 1, 3),
+        (4, 1, 4),
+        (6, 2, 1),
+    ]
+
+
 def test_lost_and_dangling_rows_are_reported(spark, folder):
     layers = pc.layers_from_bronze(jobs.replay_bronze(spark, folder))
     assert pc.silver_invariants_check(layers).isEmpty()
