@@ -3,12 +3,12 @@
 The model predicts each byte of a text, and its end, from the five bytes before it. It is a trie of
 byte contexts with counts. Where the longest known context has not seen the next byte, it escapes to
 the next shorter one and leaves out the bytes that the longer one knew (symbol exclusion). The
-escape mass of a context is its number of distinct followers plus what pruning took from it.
+escape mass of a context is its number of distinct followers.
 
-The trie keeps every byte sequence that makes up at least ``GRAM_SHARE`` of the training positions.
-So each of its six levels has at most ``1 / GRAM_SHARE`` entries however large the corpus is, and it
-can be sent to all executors. Beside the model's score, each text gets the score of its words by
-smoothed word frequency; words rarer than ``WORD_SHARE`` are looked up with a join.
+The trie has every byte sequence of the training texts. Up to ``SENT_SEQUENCES`` of them, the most
+frequent ones, are sent to all executors; what these can't tell is looked up in the whole trie with a
+join. So scores don't depend on what is sent. Beside the model's score, each text gets the score of
+its words by smoothed word frequency; words rarer than ``WORD_SHARE`` are looked up with a join too.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ from taskgrid.storage import materialize
 
 #: Bytes of context.
 ORDER = 5
-GRAM_SHARE = 2.0**-20
+#: Most byte sequences, of all lengths together, that are sent to all executors.
+SENT_SEQUENCES = 2**20
 WORD_SHARE = 2.0**-21
 #: Keys that a task counts before it hands them on.
 HELD_KEYS = 4_000_000
@@ -42,6 +43,8 @@ WORD = 0
 #: Stands for the end of a text among the words.
 END_KEY = 0
 
+#: Contexts of sequences up to this length are few, and many sequences share them.
+_SHORT = 3
 _LEVEL = np.uint64(56)
 _BYTE = np.uint64(8)
 
@@ -129,12 +132,14 @@ class ByteModel:
         self.mass, self.left = np.log10(mass), np.log10(left)
         self.unseen = -np.log10(max(1, 256 - int((length == 1).sum())))
 
+    def log10_of_seen(self, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``log10``, but 0 for sequences that the trie lacks in full length; also their positions."""
+        at = self.sequences.find(packed | np.uint64(ORDER + 1) << _LEVEL)
+        return self.plain[at], np.flatnonzero(at < 0)
+
     def log10(self, packed: np.ndarray) -> np.ndarray:
         """Log10 probability of the last byte of each packed sequence, given those before."""
-        at = self.sequences.find(packed | np.uint64(ORDER + 1) << _LEVEL)
-        out = self.plain[at]
-        rest = np.flatnonzero(at < 0)
-        out[rest] = 0
+        out, rest = self.log10_of_seen(packed)
         sequence, above = packed[rest], np.full(len(rest), -1)
         for length in range(ORDER, -1, -1):
             at = self.contexts.find(sequence >> _BYTE | np.uint64(length) << _LEVEL)
@@ -154,30 +159,114 @@ class ByteModel:
         return out
 
 
-def train(counts: DataFrame) -> ByteModel:
-    """Build the trie from summed counts of byte sequences (kind, key, n)."""
-    positions = counts.filter("kind = 1").agg(F.sum("n")).first()[0] or 0
-    frequent = F.col("n") >= GRAM_SHARE * positions
-    kept = (
+def least_sent(counts: DataFrame) -> int:
+    """How often a sequence must occur to be sent: a power of two, 1 if the whole trie is sent."""
+    bits = F.length(F.bin("n")).alias("bits")
+    sizes = counts.filter(F.col("kind") > WORD).groupBy(bits).agg(F.count("*").alias("sequences")).collect()
+    room = SENT_SEQUENCES
+    for size in sorted(sizes, reverse=True):
+        room -= size.sequences
+        if room < 0:
+            return 2**size.bits
+    return 1
+
+
+def trie_entries(counts: DataFrame, least: int = 1) -> DataFrame:
+    """Sequences that occur ``least`` times, with the total and number of all followers of their context."""
+    follower = F.struct((F.col("key") % 256).alias("symbol"), "n")
+    return (
         counts.filter(F.col("kind") > WORD)
         .groupBy("kind", F.shiftrightunsigned("key", 8).alias("context"))
         .agg(
             F.sum("n").alias("total"),
             F.count("*").alias("distinct"),
-            F.collect_list(F.when(frequent, F.struct((F.col("key") % 256).alias("symbol"), "n"))).alias("kept"),
+            F.collect_list(F.when(F.col("n") >= least, follower)).alias("kept"),
         )
         .select("kind", "context", "total", "distinct", F.inline("kept"))
     )
-    table = kept.toArrow()
+
+
+def train(counts: DataFrame, least: int = 1) -> ByteModel:
+    """Build the trie from summed counts (kind, key, n) of sequences that occur ``least`` times."""
+    table = trie_entries(counts, least).toArrow()
     names = ["kind", "context", "symbol", "n", "total", "distinct"]
     return ByteModel(*(table.column(name).to_numpy() for name in names))
 
 
+def look_up(counts: DataFrame, sequences: DataFrame) -> DataFrame:
+    """What ``ByteModel.log10`` gives with the whole trie, by joins: (key, log) for each distinct key.
+
+    A sequence that was not seen has the probability of the next shorter one times a factor of its
+    context: the share of the context's escape mass, over what its followers leave of the shorter one.
+    """
+
+    def tail(key: Column, length: Column) -> Column:
+        return key % F.call_function("shiftleft", F.lit(1).cast("bigint"), (8 * length).cast("int"))
+
+    entries = trie_entries(counts).withColumn("mass", F.col("total") + F.col("distinct"))
+    key = F.col("context") * 256 + F.col("symbol")
+    shorter = entries.select(
+        (F.col("kind") + 1).alias("kind"), key.alias("tail"), F.col("n").alias("shorter_n"), F.col("mass").alias("shorter_mass")
+    )
+    escape = F.log10("distinct") - F.log10("mass")
+    left = F.col("shorter_mass") - F.col("excluded")
+    unseen = F.greatest(F.lit(1), 256 - F.col("distinct"))
+    contexts = (
+        entries.withColumn("tail", tail(key, F.col("kind") - 1))
+        .join(shorter, ["kind", "tail"], "left")
+        .groupBy("kind", "context")
+        .agg(
+            F.first("mass").alias("mass"),
+            F.first("distinct").alias("distinct"),
+            F.first("shorter_mass").alias("shorter_mass"),
+            F.sum("shorter_n").alias("excluded"),
+            F.map_from_entries(F.collect_list(F.struct("symbol", "n"))).alias("followers"),
+        )
+        .select(
+            "kind",
+            "context",
+            "mass",
+            "followers",
+            (escape + F.when(F.col("kind") == 1, -F.log10(unseen)).otherwise(F.log10("shorter_mass") - F.log10(left))).alias("factor"),
+        )
+    )
+    suffixes = sequences.select("key", F.explode(F.sequence(F.lit(1), F.lit(ORDER + 1))).alias("kind")).select(
+        "key", "kind", F.shiftrightunsigned(tail(F.col("key"), F.col("kind")), 8).alias("context")
+    )
+    short = F.col("kind") <= _SHORT
+    near = suffixes.filter(short).join(F.broadcast(contexts.filter(short)), ["kind", "context"])
+    far = suffixes.filter(~short).join(contexts.filter(~short), ["kind", "context"])
+    n = F.element_at("followers", F.col("key") % 256)
+    return (
+        near.union(far)
+        .select("key", "kind", "factor", (F.log10(n) - F.log10("mass")).alias("seen"))
+        .groupBy("key")
+        .agg(
+            F.max_by("seen", F.when(F.col("seen").isNotNull(), F.col("kind"))).alias("seen"),
+            F.sum(F.when(F.col("seen").isNull(), F.col("factor"))).alias("factors"),
+        )
+        .select("key", (F.coalesce("seen", F.lit(0.0)) + F.coalesce("factors", F.lit(0.0))).alias("log"))
+    )
+
+
+def _by_text(keys: np.ndarray, owner: np.ndarray, texts: int) -> tuple[pa.ListArray, pa.ListArray]:
+    """The distinct keys of each text and how often each occurs there."""
+    order = np.lexsort((keys, owner))
+    keys, of = keys[order], owner[order]
+    new = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (of[1:] != of[:-1])][: len(keys)])
+    offsets = pa.array(np.searchsorted(of[new], np.arange(texts + 1)).astype(np.int32))
+    times = np.diff(np.append(new, len(keys)))
+    return (
+        pa.ListArray.from_arrays(offsets, pa.array(keys[new].view(np.int64))),
+        pa.ListArray.from_arrays(offsets, pa.array(times)),
+    )
+
+
 def _scorer(shared):
-    """Score whole texts; words that the sent table lacks are returned with their counts."""
+    """Score whole texts; words and sequences that the sent tables lack are returned with their counts."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, words, word_counts, size, distinct = shared.value
+        model, whole, words, word_counts, size, distinct = shared.value
         index = KeyIndex(words)
         floor = 0.5 * (distinct + 1) + size
 
@@ -185,7 +274,13 @@ def _scorer(shared):
             for first, texts in text_chunks(batch.column("text")):
                 data, ends = join_texts(texts, ORDER)
                 lengths = np.array([len(t) + 1 for t in texts])
-                logs = np.add.reduceat(model.log10(_sequences(data, ends)), np.cumsum(lengths) - lengths)
+                packed = _sequences(data, ends)
+                if whole:
+                    logs, open_ = model.log10(packed), np.zeros(0, np.int64)
+                else:
+                    logs, open_ = model.log10_of_seen(packed)
+                logs = np.add.reduceat(logs, np.cumsum(lengths) - lengths)
+                sequences, sequence_times = _by_text(packed[open_], owners(open_, np.cumsum(lengths)), len(texts))
 
                 starts, stops = word_bounds(data)
                 hashes, owner = word_hashes(data, starts, stops), owners(starts, ends)
@@ -194,11 +289,7 @@ def _scorer(shared):
                 at = index.find(hashes)
                 known = at >= 0
                 base = np.bincount(owner[known], np.log10((word_counts[at[known]] + 0.5) / floor), len(texts))
-                order = np.lexsort((hashes[~known], owner[~known]))
-                rare, of = hashes[~known][order], owner[~known][order]
-                new = np.flatnonzero(np.r_[True, (rare[1:] != rare[:-1]) | (of[1:] != of[:-1])][: len(rare)])
-                offsets = pa.array(np.searchsorted(of[new], np.arange(len(texts) + 1)).astype(np.int32))
-                times = np.diff(np.append(new, len(rare)))
+                rare, times = _by_text(hashes[~known], owner[~known], len(texts))
                 yield pa.record_batch(
                     {
                         **{c: batch.column(c).slice(first, len(texts)) for c in ("doc_id", "held_out")},
@@ -206,8 +297,10 @@ def _scorer(shared):
                         "n_frequent": np.bincount(owner[known], minlength=len(texts)),
                         "frequent_score": base,
                         "score": logs,
-                        "rare": pa.ListArray.from_arrays(offsets, pa.array(rare[new].view(np.int64))),
-                        "times": pa.ListArray.from_arrays(offsets, pa.array(times)),
+                        "rare": rare,
+                        "times": times,
+                        "sequences": sequences,
+                        "sequence_times": sequence_times,
                     }
                 )
 
@@ -234,9 +327,11 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     words = counts.filter(F.col("kind") == WORD).select("key", "n")
     size, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = words.filter(F.col("n") >= max(1.0, WORD_SHARE * size)).toArrow()
+    least = least_sent(counts)
     shared = spark.sparkContext.broadcast(
         (
-            train(counts),
+            train(counts, least),
+            least == 1,
             frequent.column("key").to_numpy().view(np.uint64),
             frequent.column("n").to_numpy(),
             size,
@@ -247,7 +342,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         docs.mapInArrow(
             _scorer(shared),
             "doc_id bigint, held_out boolean, n_tokens bigint, n_frequent bigint, frequent_score double, "
-            "score double, rare array<bigint>, times array<bigint>",
+            "score double, rare array<bigint>, times array<bigint>, sequences array<bigint>, sequence_times array<bigint>",
         ).withColumn("row", F.monotonically_increasing_id()),
         "scored_texts",
     )
@@ -262,6 +357,13 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             F.sum(F.col("times") * F.log10((seen + 0.5) / F.lit(floor))).alias("rare_score"),
         )
     )
+    score = F.col("score")
+    if least > 1:
+        entries = scored.select("row", F.inline(F.arrays_zip(F.col("sequences").alias("key"), F.col("sequence_times").alias("times"))))
+        logs = look_up(counts, entries.select("key").distinct())
+        looked_up = entries.join(logs, "key").groupBy("row").agg(F.sum(F.col("times") * F.col("log")).alias("looked_up"))
+        scored = scored.join(looked_up, "row", "left")
+        score += F.coalesce("looked_up", F.lit(0.0))
     return scored.join(rare, "row", "left").select(
         "doc_id",
         "held_out",
@@ -269,7 +371,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(size).cast("bigint").alias("train_tokens"),
         (F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
-        "score",
+        score.alias("score"),
     )
 
 

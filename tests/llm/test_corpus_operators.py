@@ -112,6 +112,23 @@ def test_byte_model_is_a_distribution_and_learns(spark, docs, no_docs):
     assert byte_model.score_texts(no_docs, F.lit(True)).count() == 0
 
 
+def test_byte_model_drops_no_sequence(spark, docs, monkeypatch):
+    # Of three million positions, the model has seen those of the last words only once.
+    rare = "vexing jackdaws quiz my big sphinx"
+    texts = ["ab" * 500_000] * 3 + [rare, rare]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    score = byte_model.score_texts(rows, F.col("doc_id") == 4).filter("held_out").first().score
+    assert score > -0.2 * np.log10(256) * len(rare)
+
+    def scores():
+        return {r.doc_id: r.score for r in byte_model.score_texts(docs, F.col("doc_id") % 5 == 1).collect()}
+
+    whole = scores()
+    for sent in (0, 300):
+        monkeypatch.setattr(byte_model, "SENT_SEQUENCES", sent)
+        assert scores() == pytest.approx(whole)
+
+
 def test_byte_probabilities_sum_to_one():
     data, ends = byte_model.join_texts([b"abracadabra", b"", b"banana"], byte_model.ORDER)
     keys, n = byte_model.count_keys(byte_model._sequences(data, ends))
