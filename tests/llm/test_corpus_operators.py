@@ -293,6 +293,26 @@ def test_personal_data(spark, docs):
     }
 
 
+def card_number(seed, valid=True):
+    """A made-up card number with a right or wrong check digit."""
+    digits = "4" + "".join(map(str, np.random.default_rng(seed).integers(0, 10, 14)))
+    total = sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(digits))
+    return digits + str((-total + (not valid)) % 10)
+
+
+def test_card_numbers_side_by_side(spark):
+    texts = [f"paid by card {card_number(i)} today" for i in range(60)]
+    texts += [f"order no. 9{card_number(i, valid=False)[1:]}_x shipped" for i in range(60)]
+    a, b = card_number(100), card_number(101)
+    grouped = " ".join(re.findall("....", a))
+    texts += [f"paid by card {a} {b} today", f"paid by card {b}-{grouped} {b} today"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.found for r in personal_data.find_personal_data(rows).filter("doc_id >= 120").collect()}
+    assert [texts[120][s.start : s.end] for s in found[120]] == [a, b]
+    assert [texts[121][s.start : s.end] for s in found[121]] == [b, grouped, b]
+    assert not any(s.base or s.kind != "card" for spans in found.values() for s in spans)
+
+
 def test_secrets_are_scanned_once(spark, docs, tmp_path):
     ledger = str(tmp_path / "ledger")
     rows = [(100 + i, t) for i, t in enumerate(SECRET)] + [(200, SECRET[0])]
