@@ -313,6 +313,17 @@ def test_card_numbers_side_by_side(spark):
     assert not any(s.base or s.kind != "card" for spans in found.values() for s in spans)
 
 
+def test_copied_spans_do_not_fill_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "TRAINING_SPANS", 200)
+    rows = [(card_number(i), "paid by card ", " today", "card", True, True) for i in range(90)]
+    rows += [("9" + card_number(i, valid=False)[1:], "order no. ", "_x shipped", "card", False, True) for i in range(90)]
+    rows.append((card_number(100), "paid by card ", " today", "card_part", False, False))
+    spans = spark.createDataFrame(rows, "value string, before string, after string, kind string, strict boolean, checked boolean")
+    first = spans.filter("checked").orderBy(F.xxhash64("value", "before", "after")).limit(1)
+    copied = spans.union(first.crossJoin(spark.range(500)).drop("id"))
+    assert personal_data.score_spans(copied).filter("extra").count() == 1
+
+
 def test_secrets_are_scanned_once(spark, docs, tmp_path):
     ledger = str(tmp_path / "ledger")
     rows = [(100 + i, t) for i, t in enumerate(SECRET)] + [(200, SECRET[0])]
