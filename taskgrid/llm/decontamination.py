@@ -2,18 +2,15 @@
 
 A document window as long as an item can only be similar to it if they share a shingle, so windows
 are laid wherever a shingle of an item stands in a text, in line with its place in the item. Each
-window gets a SimHash fingerprint. Fingerprints are cut into four blocks of 16 bits: if two differ
-in at most ``RADIUS`` bits, they differ in at most ``RADIUS // 4`` bits in some block, so looking up
-every block with that many changed bits finds all items within the radius. These candidates count as
-found if the weighted similarity of their shingles, each weighing as often as it occurs, is
-``MIN_SIMILARITY`` or more.
+window gets a SimHash fingerprint, which is compared with those of all items sent. Items whose
+fingerprint differs in at most ``RADIUS`` bits count as found if the weighted similarity of their
+shingles, each weighing as often as it occurs, is ``MIN_SIMILARITY`` or more.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +23,8 @@ from taskgrid.storage import materialize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-RADIUS = 15
-BLOCKS, BLOCK_BITS = 4, 16
+#: Wide enough for nearly all windows that are just similar enough.
+RADIUS = 19
 #: Items sent to the executors at once; more items take further passes over the documents.
 ITEMS_PER_PASS = 5_000
 
@@ -40,15 +37,8 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def _block_values(fingerprints: np.ndarray) -> np.ndarray:
-    """Each fingerprint's blocks, as numbers that tell the blocks apart."""
-    shifts = np.arange(BLOCKS, dtype=np.uint64) * np.uint64(BLOCK_BITS)
-    parts = fingerprints[:, None] >> shifts & np.uint64((1 << BLOCK_BITS) - 1)
-    return parts.astype(np.int64) + np.arange(BLOCKS) * (1 << BLOCK_BITS)
-
-
 class ItemIndex:
-    """Benchmark items by shingle and by fingerprint block."""
+    """Benchmark items by shingle, and their fingerprints."""
 
     def __init__(self, ids: list[int], texts: list[str]):
         """Items without words are left out."""
@@ -73,15 +63,6 @@ class ItemIndex:
             keys, first = np.unique(keys[order], return_index=True)
             self.by_size[int(size)] = KeyIndex(keys), np.append(first, len(order)), items[order], places[order]
         self.fingerprints = majority_bits(np.concatenate(own), np.array([len(s) for s in own]))
-        changes = [
-            sum(1 << bit for bit in bits)
-            for n in range(RADIUS // BLOCKS + 1)
-            for bits in combinations(range(BLOCK_BITS), n)
-        ]
-        near = (_block_values(self.fingerprints)[:, :, None] ^ np.array(changes)).reshape(len(own), -1)
-        order = np.argsort(near, axis=None, kind="stable")
-        self.block_items = (order // near.shape[1]).astype(np.int32)
-        self.block_starts = np.searchsorted(near.ravel()[order], np.arange(BLOCKS * (1 << BLOCK_BITS) + 1))
 
     def windows(self, words: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Start and length of each window that shares a shingle of ``size`` words with an item."""
@@ -101,12 +82,7 @@ class ItemIndex:
 
     def near_items(self, fingerprint: np.ndarray) -> np.ndarray:
         """Items whose fingerprint differs in at most RADIUS bits."""
-        found = [
-            self.block_items[self.block_starts[v] : self.block_starts[v + 1]]
-            for v in _block_values(fingerprint[None])[0]
-        ]
-        items = np.unique(np.concatenate(found))
-        return items[np.bitwise_count(self.fingerprints[items] ^ fingerprint) <= RADIUS]
+        return np.flatnonzero(np.bitwise_count(self.fingerprints ^ fingerprint) <= RADIUS)
 
     def search(self, words: np.ndarray, owner: np.ndarray) -> dict[tuple[int, int], tuple[float, int, int]]:
         """The best window of each (text, item) found: its similarity, start and length in words."""

@@ -242,6 +242,16 @@ def test_benchmark_items(spark, docs):
     assert decontamination.find_benchmark_items(mixed, benchmark.filter("false")).count() == 0
 
 
+def test_items_at_the_least_similarity_are_found(spark):
+    # 49 words have 45 shingles. Other last words change five of them: 40 of 50 are shared.
+    items = [[f"w{n}" for n in np.random.default_rng(i).integers(0, 10**9, 49)] for i in range(400)]
+    schema = "doc_id bigint, text string"
+    altered = spark.createDataFrame([(i, " ".join(words[:-5] + list("vwxyz"))) for i, words in enumerate(items)], schema)
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id bigint, text string")
+    found = decontamination.find_benchmark_items(altered, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.similarity) for r in found} == {(i, i, 0.8) for i in range(400)}
+
+
 def test_filters_judge_each_row(spark):
     item, good = prose(50, 30), prose(1, 80)
     leaked = f"{prose(2, 60)} {item}"
