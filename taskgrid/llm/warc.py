@@ -47,7 +47,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     Of pages with equal payloads of at least MIN_REVISIT_BYTES, the one with the largest page_id is
     stored whole and the others as revisits of it. A null html counts as empty; a null url is left
-    out. Rows with the same page_id and html are stored alike.
+    out. Rows with the same page_id and html are stored alike. A page without page_id is stored whole,
+    with a random record id.
     """
     html = F.coalesce("html", F.lit(""))
     stored = pages.select(
@@ -73,7 +74,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
     record = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "),
         F.when(revisit, "revisit").otherwise("response"),
-        F.concat(F.lit("\r\nWARC-Record-ID: <urn:page:"), "page_id", F.lit(">\r\nWARC-Date: ")),
+        F.lit("\r\nWARC-Record-ID: <urn:"),
+        F.coalesce(F.concat(F.lit("page:"), "page_id"), F.concat(F.lit("uuid:"), F.uuid())),
+        F.lit(">\r\nWARC-Date: "),
         F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.coalesce(F.concat(F.lit("\r\nWARC-Target-URI: "), url), F.lit("")),
         F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), "original", F.lit(">"))).otherwise(""),
@@ -218,13 +221,13 @@ def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages and list the archives' records, as read back, by page.
 
     Size and digest of a stored payload are computed from the payload itself; a revisit has them in
-    its headers.
+    its headers. Pages without page_id are listed without one.
     """
     path = work_path(spark, "archives")
     write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), path)
 
     def page(record_id: str):
-        return F.regexp_extract(record_id, r"<urn:page:(-?\d+)>", 1).cast("bigint")
+        return F.regexp_extract(record_id, r"<urn:page:(-?\d+)>", 1).try_cast("bigint")
 
     return read_archives(spark, path).select(
         page("record_id").alias("page_id"),

@@ -93,6 +93,15 @@ def test_archive_round_trip(spark, tmp_path):
     assert sorted(r.record_id for r in found.collect()) == ["<urn:page:1>", "<urn:page:2>"]
 
 
+def test_pages_without_id_are_archived(spark, tmp_path):
+    html = "<p>" + "long page " * 200
+    pages = [(None, "http://a.example/", "short"), (None, "http://b.example/", html), (5, "http://c.example/", html)]
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    rows = warc.archive_pages(spark, str(tmp_path)).collect()
+    assert {(r.page_id, r.target_uri, r.payload_bytes) for r in rows} == {(i, url, len(text)) for i, url, text in pages}
+    assert len(rows) == 3
+
+
 def test_byte_model_is_a_distribution_and_learns(spark, docs, no_docs):
     rows = byte_model.score_texts(docs, F.col("doc_id") % 5 == 1).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(TEXTS)))
