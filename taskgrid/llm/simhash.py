@@ -156,9 +156,12 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_first_of_group(docs: DataFrame) -> DataFrame:
     """The documents without near-duplicates: of each group the one with the smallest doc_id stays.
 
-    Rows whose doc_id is null stay too, since no group can name them. Of equal rows one stays.
+    Each row is judged by itself, so unlike texts stay even if they share a doc_id. Rows whose doc_id is
+    null stay too. Of equal rows one stays.
     """
-    groups = group_near_duplicates(docs.select("doc_id", "text"))
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.filter("doc_id is null"))
+    named = docs.filter("doc_id is not null").withColumn("group_row", F.xxhash64("doc_id", "text"))
+    groups = group_near_duplicates(named.select(F.col("group_row").alias("doc_id"), F.col("doc_id").alias("own_id"), "text"))
+    first = F.min(F.struct("own_id", "doc_id"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(F.col("first.doc_id").alias("group_row"))
+    unlike = named.join(kept, "group_row", "left_semi").dropDuplicates(["group_row"]).drop("group_row")
+    return unlike.unionByName(docs.filter("doc_id is null"))

@@ -180,6 +180,12 @@ def test_near_duplicate_groups(docs, no_docs):
     assert simhash.group_near_duplicates(no_docs).count() == 0
 
 
+def test_unlike_texts_with_one_id_stay(spark):
+    rows = [(1, prose(1, 80)), (1, prose(2, 80)), (1, prose(2, 80)), (2, prose(1, 80)), (None, prose(1, 80))]
+    kept = simhash.keep_first_of_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([*rows[:2], rows[4]], key=str)
+
+
 def test_links_within_the_radius_are_never_missed(spark):
     rng = np.random.default_rng(5)
     prints = {}
