@@ -23,12 +23,13 @@ _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
-def text_chunks(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-    """Cut a string column into runs of rows: (first row, lower-cased UTF-8 texts)."""
+def text_chunks(column: pa.Array, lower: bool = True) -> Iterator[tuple[int, list[bytes]]]:
+    """Cut a string column into runs of rows: (first row, UTF-8 texts, lower-cased by default)."""
     texts: list[bytes] = []
     first = size = 0
     for i, text in enumerate(column.cast(pa.large_binary())):
-        value = (text.as_py() or b"").lower()
+        value = text.as_py() or b""
+        value = value.lower() if lower else value
         if texts and size + len(value) > CHUNK_BYTES:
             yield first, texts
             texts, first, size = [], i, 0
