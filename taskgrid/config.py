@@ -82,7 +82,7 @@ MIN_COLUMNS = 4
 PDF_HEADER_ROWS = 2
 SHEET_HEADER_SCAN = 10
 
-SUPPORTED_FORMATS: dict[str, str] = {"pdf": "pdf", "xlsx": "xlsx", "xlsm": "xlsm"}
+SUPPORTED_FORMATS: tuple[str, ...] = ("pdf", "xlsx", "xlsm")
 
 BRONZE_COLUMNS: tuple[str, ...] = ("doc_id", "row_ord", "present_fields") + FIELDS
 SILVER_COLUMNS: tuple[str, ...] = (

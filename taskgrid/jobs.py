@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from taskgrid.config import BUILTIN_PROFILES, DECIMAL_INDEX, DOTTED_CODE, FIELDS, NUMBER_LETTER, SYNONYMS, all_profiles
 from taskgrid.functions.text import normalize_header
 from taskgrid.functions.text import unwrap_text as unwrap
+from taskgrid.layer_store import LayerStore
 from taskgrid.operators import layout, outline, reports, tree
 from taskgrid.operators.headers import HeaderRules
 from taskgrid.operators.similar_tasks import match_tasks
@@ -47,7 +48,7 @@ def _store(spark, d):
 
 
 def _pieces(spark, d):
-    return _pdf_tables(spark, d).dropDuplicates(layout.PIECE)
+    return _pdf_tables(spark, d)
 
 
 # ---------------------------------------------------------------- listing
@@ -202,15 +203,16 @@ def find_header_row(spark, d):
 
 
 def workbook_to_bronze(spark, d):
-    return pb.workbook_to_bronze(_listing(spark, d))
+    return pb.workbook_to_bronze(_listing(spark, d), issues_path=work_path(spark, "workbook_issues"))
+
+
+def run_all_sheets(spark, d):
+    """Tasks of every workbook sheet, not only the first ones."""
+    return pc.run_all_sheets(_listing(spark, d), work_path(spark, "sheets"))
 
 
 def write_bronze(spark, d):
-    listing = _listing(spark, d)
-    bronze = pb.corpus_bronze(listing, _pdf_tables(spark, d))
-    path = work_path(spark, "bronze")
-    writers.write_bronze(bronze, path)
-    return writers.read_bronze(spark, path)
+    return pc.store_bronze(_listing(spark, d), _pdf_tables(spark, d), LayerStore(spark, work_path(spark, "bronze_layers")))
 
 
 # ---------------------------------------------------------------- stored bronze and silver

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from taskgrid.operators import layout
 from taskgrid.operators.headers import DEFAULT_RULES, HeaderRules
 from taskgrid.sources import listing as lst
 from taskgrid.sources import workbook as wb
+from taskgrid.sources.folder import add_contents
+from taskgrid.sources.readers import DEFAULT_READERS, Reader, decode_files
 from taskgrid.storage import materialize
 
 
@@ -27,9 +31,8 @@ def latest_of_format(listing: DataFrame, formats: tuple[str, ...]) -> DataFrame:
 
 
 def pdf_pieces(listing: DataFrame, pdf_tables: DataFrame) -> DataFrame:
-    """Decoded table pieces of the latest version of each PDF path, repeated pieces once."""
-    docs = latest_of_format(listing, ("pdf",))
-    return pdf_tables.join(docs.select("upload_id"), "upload_id", "left_semi").dropDuplicates(layout.PIECE)
+    """Decoded table pieces of the latest version of each PDF path."""
+    return pdf_tables.join(latest_of_format(listing, ("pdf",)).select("upload_id"), "upload_id", "left_semi")
 
 
 @dataclass
@@ -38,6 +41,8 @@ class PdfStages:
     classified: DataFrame
     accepted: DataFrame
     records: DataFrame
+    #: Bronze rows with upload_id and the other columns of the documents.
+    rows: DataFrame
     bronze: DataFrame
 
 
@@ -50,7 +55,7 @@ def pdf_stages(
         docs = latest_of_format(listing, ("pdf",))
         pieces = pdf_pieces(listing, pdf_tables)
     else:
-        pieces = pdf_tables.join(docs.select("upload_id"), "upload_id", "left_semi").dropDuplicates(layout.PIECE)
+        pieces = pdf_tables.join(docs.select("upload_id"), "upload_id", "left_semi")
     shaped = layout.filter_table_shape(pieces)
     classified = materialize(layout.classify_tables(shaped, rules), "pdf_classified")
     accepted = materialize(layout.chain_continuations(classified), "pdf_accepted")
@@ -58,8 +63,8 @@ def pdf_stages(
     records = materialize(layout.concat_pieces(layout.drop_blank_rows(layout.map_records(data))), "pdf_records")
     merged = layout.merge_fragments(records)
     present = layout.pdf_present_fields(accepted)
-    bronze = merged.join(present, "upload_id").join(docs.select("upload_id", F.col("path").alias("doc_id")), "upload_id")
-    return PdfStages(shaped, classified, accepted, records, _bronze_select(bronze))
+    rows = merged.join(present, "upload_id").join(docs.withColumnRenamed("path", "doc_id"), "upload_id")
+    return PdfStages(shaped, classified, accepted, records, rows, _bronze_select(rows))
 
 
 def pdf_to_bronze(listing: DataFrame, pdf_tables: DataFrame) -> DataFrame:
@@ -73,15 +78,19 @@ class WorkbookStages:
     filled: DataFrame
     text: DataFrame
     header: DataFrame
+    #: Bronze rows with upload_id and the other columns of the documents.
+    rows: DataFrame
     bronze: DataFrame
 
 
-def decoded_workbooks(listing: DataFrame, docs: DataFrame) -> DataFrame:
-    """Decode the packages of the given uploads once and keep the records."""
-    files = listing.select("upload_id", "content").dropDuplicates(["upload_id"]).join(
-        docs.select("upload_id"), "upload_id", "left_semi"
-    )
-    return materialize(wb.decode_workbooks(files), "workbook_records")
+def decoded_workbooks(listing: DataFrame, docs: DataFrame, readers: Mapping[str, Reader] = DEFAULT_READERS) -> DataFrame:
+    """Read the files of the given uploads once and keep their sheet records.
+
+    ``listing`` has the files' ``content``, or comes from ``list_folder``; then they are read here.
+    """
+    files = listing.join(docs.select("upload_id"), "upload_id", "left_semi")
+    files = files.dropDuplicates(["upload_id"]) if "content" in files.columns else add_contents(files)
+    return decode_files(files.withColumn("format", lst.file_format(F.col("path"), readers)), readers)
 
 
 def choose_sheets(decoded: DataFrame, docs: DataFrame) -> DataFrame:
@@ -101,13 +110,15 @@ def workbook_stages(
     docs: DataFrame | None = None,
     decoded: DataFrame | None = None,
     rules: HeaderRules = DEFAULT_RULES,
+    readers: Mapping[str, Reader] = DEFAULT_READERS,
+    every_sheet: bool = False,
 ) -> WorkbookStages:
-    """Run the workbook chain on the chosen sheet: merge fill, cell text, header row, mapping."""
+    """Run the workbook chain on the chosen sheet, or each one: merge fill, cell text, header row, mapping."""
     if docs is None:
-        docs = latest_of_format(listing, ("xlsx", "xlsm"))
+        docs = latest_of_format(listing, tuple(readers))
     if decoded is None:
-        decoded = decoded_workbooks(listing, docs)
-    chosen = choose_sheets(decoded, docs)
+        decoded = decoded_workbooks(listing, docs, readers)
+    chosen = wb.sheets_of(decoded) if every_sheet else choose_sheets(decoded, docs)
     keys = ["upload_id", "sheet_index"]
     cells = wb.cells_of(decoded).join(chosen.select(*keys), keys, "left_semi")
     merges = wb.merges_of(decoded).join(chosen.select(*keys), keys, "left_semi")
@@ -115,12 +126,37 @@ def workbook_stages(
     text = materialize(layout.cells_to_text(filled), "workbook_text")
     header = layout.find_header_row(text, rules)
     records = layout.sheet_records(text, header)
-    bronze = records.join(docs.select("upload_id", F.col("path").alias("doc_id")), "upload_id")
-    return WorkbookStages(decoded, chosen, filled, text, header, _bronze_select(bronze))
+    rows = records.join(docs.withColumnRenamed("path", "doc_id"), "upload_id")
+    return WorkbookStages(decoded, chosen, filled, text, header, rows, _bronze_select(rows))
+
+
+def workbook_issues(stages: WorkbookStages, docs: DataFrame) -> DataFrame:
+    """What keeps workbooks (upload_id, path) from giving rows: doc_id, sheet_index, sheet_name, kind, detail.
+
+    unreadable_file (the package or a sheet), missing_sheet (a readable workbook lacks the chosen one), or
+    no_task_table (on a sheet that was read).
+    """
+    named = docs.select("upload_id", F.col("path").alias("doc_id"))
+    nothing = {c: F.lit(None).cast(t) for c, t in (("sheet_index", "int"), ("sheet_name", "string"), ("detail", "string"))}
+    errors = wb.errors_of(stages.decoded)
+    missing = named.join(stages.chosen.select("upload_id").union(errors.select("upload_id")), "upload_id", "left_anti")
+    without = stages.chosen.join(stages.header.select(*layout.CELL_KEY), layout.CELL_KEY, "left_anti")
+    found = {
+        "unreadable_file": errors.join(named, "upload_id"),
+        "missing_sheet": missing.withColumns(nothing),
+        "no_task_table": without.join(named, "upload_id").withColumn("detail", nothing["detail"]),
+    }
+    columns = ["doc_id", "sheet_index", "sheet_name"]
+    return reduce(DataFrame.unionByName, (rows.select(*columns, F.lit(kind).alias("kind"), "detail") for kind, rows in found.items()))
 
 
-def workbook_to_bronze(listing: DataFrame) -> DataFrame:
-    return workbook_stages(listing).bronze
+def workbook_to_bronze(listing: DataFrame, issues_path: str | None = None) -> DataFrame:
+    """Bronze of the first sheet of each latest workbook; the others' issues are written to ``issues_path``."""
+    docs = materialize(latest_of_format(listing, tuple(DEFAULT_READERS)), "workbooks")
+    stages = workbook_stages(listing, docs)
+    if issues_path:
+        workbook_issues(stages, docs).write.parquet(issues_path)
+    return stages.bronze
 
 
 def survey_sheets(decoded: DataFrame, docs: DataFrame, rules: HeaderRules = DEFAULT_RULES) -> DataFrame:

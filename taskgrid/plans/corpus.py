@@ -4,22 +4,23 @@ incremental ingest, revision diffs and quarantine of unusable files."""
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taskgrid.config import BUILTIN_PROFILES, Profile, SILVER_COLUMNS, all_profiles, load_profiles
 from taskgrid.layer_store import LayerStore
-from taskgrid.operators import layout, outline, reports
+from taskgrid.operators import outline, reports
 from taskgrid.operators.headers import DEFAULT_RULES, HeaderRules
 from taskgrid.plans import bronze as pb
 from taskgrid.plans.silver import annotate, bronze_to_silver, quality_issues, silver_from_annotated
 from taskgrid.sinks import writers
 from taskgrid.sources import listing as lst
-from taskgrid.sources import workbook as wb
-from taskgrid.sources.bronze_store import replay_bronze
+from taskgrid.sources.bronze_store import parse_bodies, replay_bronze, validate_bronze_store
+from taskgrid.sources.folder import add_contents, list_folder
+from taskgrid.sources.readers import DEFAULT_READERS, Reader
 from taskgrid.storage import materialize, scratch_tables
 
 
@@ -42,41 +43,59 @@ def layers_from_bronze(bronze: DataFrame, profiles=BUILTIN_PROFILES, forced: Dat
     return Layers(bronze, rows, silver, reports.nest_groups(silver), quality_issues(rows))
 
 
-def quarantine_bad_files(
-    listing: DataFrame, pdf_tables: DataFrame, decoded: DataFrame | None = None, rules: HeaderRules = DEFAULT_RULES
-) -> DataFrame:
-    """Every listed file version (latest or not) that cannot yield tasks, with the first reason.
+@dataclass
+class FileVersions:
+    """Versions of files after reading: what they give, and why some give nothing."""
+
+    versions: DataFrame
+    pdf: pb.PdfStages
+    sheets: pb.WorkbookStages
+
+    def bronze(self) -> DataFrame:
+        """Bronze rows of the latest version of each document."""
+        columns = writers.BRONZE_SCHEMA.names
+        rows = [stage.rows.filter("is_latest").select(columns) for stage in (self.pdf, self.sheets)]
+        return rows[0].unionByName(rows[1])
+
+    def quarantine(self) -> DataFrame:
+        """Every version (latest or not) that cannot yield tasks: upload_id, path and the first reason.
+
+        empty_file, unsupported_format, unreadable_file (without a readable first sheet), no_task_table (no
+        accepted PDF piece, or no header row in the first sheet).
+        """
+        accepted = self.pdf.accepted.select("upload_id").distinct()
+        with_header = self.sheets.header.select("upload_id").distinct()
+        readable = self.sheets.chosen.select("upload_id").distinct()
+        found = self.versions.join(accepted.unionByName(with_header).withColumn("has_table", F.lit(True)), "upload_id", "left")
+        found = found.join(readable.withColumn("is_readable", F.lit(True)), "upload_id", "left")
+        kind = (
+            F.when(F.col("size_bytes") == 0, "empty_file")
+            .when(F.col("format").isNull(), "unsupported_format")
+            .when((F.col("format") != "pdf") & F.col("is_readable").isNull(), "unreadable_file")
+            .when(F.col("has_table").isNull(), "no_task_table")
+        )
+        return found.select("upload_id", "path", kind.alias("kind")).filter("kind is not null")
 
-    empty_file, unsupported_format, unreadable_file (workbook without a readable first sheet),
-    no_task_table (no accepted PDF piece, or no header row in the first sheet).
-    """
-    versions = lst.scan_corpus(listing)
-    pdf_docs = versions.filter(F.col("format") == "pdf").select("upload_id", "path")
-    wb_docs = versions.filter(F.col("format").isin("xlsx", "xlsm")).select("upload_id", "path")
-    pieces = pdf_tables.join(pdf_docs.select("upload_id"), "upload_id", "left_semi").dropDuplicates(layout.PIECE)
-    classified = layout.classify_tables(layout.filter_table_shape(pieces), rules)
-    pdf_ok = layout.chain_continuations(classified).select("upload_id").distinct()
-    if decoded is None:
-        decoded = pb.decoded_workbooks(listing, wb_docs)
-    first = wb.sheets_of(decoded).filter(F.col("sheet_index") == 0).select("upload_id").distinct()
-    first_err = wb.errors_of(decoded).filter(F.col("sheet_index").isNull() | (F.col("sheet_index") == 0))
-    readable = first.join(first_err.select("upload_id"), "upload_id", "left_anti")
-    st = pb.workbook_stages(listing, docs=wb_docs, decoded=decoded, rules=rules)
-    wb_ok = st.header.select("upload_id").distinct()
-    v = (
-        versions.join(pdf_ok.withColumn("_pdf_ok", F.lit(True)), "upload_id", "left")
-        .join(readable.withColumn("_readable", F.lit(True)), "upload_id", "left")
-        .join(wb_ok.withColumn("_wb_ok", F.lit(True)), "upload_id", "left")
-    )
-    is_wb = F.col("format").isin("xlsx", "xlsm")
-    kind = (
-        F.when(F.col("size_bytes") == 0, F.lit("empty_file"))
-        .when(F.col("format").isNull(), F.lit("unsupported_format"))
-        .when(is_wb & F.col("_readable").isNull(), F.lit("unreadable_file"))
-        .when((F.col("format") == "pdf") & F.col("_pdf_ok").isNull(), F.lit("no_task_table"))
-        .when(is_wb & F.col("_wb_ok").isNull(), F.lit("no_task_table"))
-    )
-    return v.select("upload_id", "path", kind.alias("kind")).filter(F.col("kind").isNotNull())
+
+def read_versions(
+    listing: DataFrame,
+    pdf_tables: DataFrame,
+    latest_only: bool = False,
+    rules: HeaderRules = DEFAULT_RULES,
+    readers: Mapping[str, Reader] = DEFAULT_READERS,
+) -> FileVersions:
+    """Read all listed versions, or the latest of each document, once for tasks and quarantine alike."""
+    versions = materialize(lst.scan_corpus(listing, formats=("pdf", *readers)), "versions")
+    docs = versions.filter("format is not null").select("upload_id", "path", "format", "is_latest")
+    docs = docs.filter("is_latest") if latest_only else docs
+    pdf = pb.pdf_stages(listing, pdf_tables, docs=docs.filter("format = 'pdf'").drop("format"), rules=rules)
+    sheets = pb.workbook_stages(listing, docs=docs.filter("format <> 'pdf'").drop("format"), rules=rules, readers=readers)
+    return FileVersions(versions, pdf, sheets)
+
+
+def quarantine_bad_files(listing: DataFrame, pdf_tables: DataFrame) -> DataFrame:
+    """Every listed file version that cannot yield tasks (see FileVersions.quarantine)."""
+    return read_versions(listing, pdf_tables).quarantine()
 
 
 def run_corpus(
@@ -86,6 +105,7 @@ def run_corpus(
     strict: bool = False,
     schemes: Sequence[Profile] = (),
     rules: HeaderRules = DEFAULT_RULES,
+    readers: Mapping[str, Reader] = DEFAULT_READERS,
 ) -> Layers:
     """All latest supported documents -> bronze, silver, gold and issues.
 
@@ -94,23 +114,20 @@ def run_corpus(
     quarantine dataset and never stop the run, unless ``strict`` is set.
 
     ``schemes`` are candidates for every document after the built-in numbering schemes. Those that
-    cannot be run are left out and listed in the dataset ``rejected_schemes``.
+    cannot be run are left out and listed in the dataset ``rejected_schemes``. ``readers`` may add
+    readers for further file extensions.
     """
     supported, unsupported = outline.split_supported([*BUILTIN_PROFILES, *schemes])
     if strict:
-        lst.scan_corpus(listing, strict=True)
-    decoded = None
-    if strict or output_dir:
-        # Decode every workbook version once: the latest feed bronze, all of them the quarantine.
-        all_wb = lst.scan_corpus(listing).filter(F.col("format").isin("xlsx", "xlsm")).select("upload_id", "path")
-        decoded = pb.decoded_workbooks(listing, all_wb)
-    bronze = materialize(pb.corpus_bronze(listing, pdf_tables, decoded=decoded, rules=rules), "corpus_bronze")
-    layers = layers_from_bronze(bronze, supported)
+        lst.scan_corpus(listing, strict=True, formats=("pdf", *readers))
+    files = read_versions(listing, pdf_tables, latest_only=not (strict or output_dir), rules=rules, readers=readers)
+    layers = layers_from_bronze(materialize(files.bronze(), "corpus_bronze"), supported)
     if strict or output_dir:
-        quarantine = quarantine_bad_files(listing, pdf_tables, decoded=decoded, rules=rules)
+        quarantine = files.quarantine()
         if strict:
             bad = quarantine.filter(F.col("kind").isin("unsupported_format", "unreadable_file", "empty_file"))
-            bad = materialize(bad.join(lst.latest_supported(listing).select("upload_id"), "upload_id", "left_semi"), "unreadable_files")
+            latest = files.versions.filter("is_latest and format is not null")
+            bad = materialize(bad.join(latest.select("upload_id"), "upload_id", "left_semi"), "unreadable_files")
             if n := bad.count():
                 raise UnreadableFileError(f"{n} unreadable files, listed in {bad.inputFiles()[0].rpartition('/')[0]}")
         if output_dir:
@@ -123,6 +140,16 @@ def run_corpus(
     return layers
 
 
+def run_folder(spark: SparkSession, folder: str, pdf_tables: DataFrame, **options) -> Layers:
+    """As ``run_corpus``, for all files below a folder; a document's id is its path from there on.
+
+    ``pdf_tables`` holds the decoded tables of the folder's PDFs: path, page, tbl, bbox, grid.
+    """
+    listing = list_folder(spark, folder)
+    pieces = pdf_tables.join(listing.select("path", "upload_id"), "path").drop("path")
+    return run_corpus(listing, pieces, **options)
+
+
 def write_layers(layers: Layers, output_dir: str) -> None:
     writers.write_bronze(layers.bronze, os.path.join(output_dir, "bronze"))
     writers.write_silver_csv(layers.silver, os.path.join(output_dir, "silver_csv"))
@@ -143,6 +170,63 @@ def replay_from_bronze(store: DataFrame, output_dir: str | None = None) -> Layer
     return layers
 
 
+def replay_folder(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    """Rebuild silver and gold from a folder of stored bronze files, whatever their size.
+
+    A document's id is its file's path below the folder. Silver (``silver_json``) and gold (``gold_json``)
+    are written in source order; ``unreadable`` lists the files that can't be replayed. Returns silver as
+    written, with ``pos``, its position over all files.
+    """
+    files = add_contents(list_folder(spark, folder))
+    store = files.select(
+        F.expr("substring(path, 2)").alias("file_path"), F.col("modified_at").alias("written_at"), F.col("content").cast("string").alias("body")
+    )
+    validate_bronze_store(store).filter(F.col("kind").isin("invalid_json", "not_array")).write.parquet(f"{output_dir}/unreadable")
+    layers = layers_from_bronze(materialize(parse_bodies(store), "replayed_bronze"))
+    silver = materialize(layers.silver, "silver")
+    writers.write_silver_json(writers.in_order(silver, ["doc_id", "row_ord"]), f"{output_dir}/silver_json")
+    gold = materialize(reports.nest_groups(silver), "gold")
+    writers.write_json(writers.in_order(gold, ["doc_id", "group_ord", "part"]), f"{output_dir}/gold_json")
+    return writers.read_in_order(spark, f"{output_dir}/silver_json", writers.SILVER_SCHEMA)
+
+
+def run_all_sheets(listing: DataFrame, output_dir: str, sheet_name: str | None = None) -> DataFrame:
+    """Tasks of every sheet of the latest workbooks, or of the sheet with exactly that name.
+
+    Each sheet is a document of its own: codes, groups and inherited values never cross sheets. Returns silver
+    with sheet_index and sheet_name, and writes bronze, silver, gold and issues with them below ``output_dir``.
+    """
+    docs = materialize(pb.latest_of_format(listing, tuple(DEFAULT_READERS)), "workbooks").withColumn("sheet_name", F.lit(sheet_name))
+    stages = pb.workbook_stages(listing, docs, every_sheet=sheet_name is None)
+    # Until the end, a sheet's id is its workbook's path, a # and its index.
+    sheets = stages.chosen.join(docs.drop("sheet_name"), "upload_id").select(
+        F.concat_ws("#", "path", "sheet_index").alias("sheet_id"), F.col("path").alias("workbook"), "sheet_index", "sheet_name"
+    )
+    rows = stages.rows.withColumn("doc_id", F.concat_ws("#", "doc_id", "sheet_index")).select(writers.BRONZE_SCHEMA.names)
+    layers = layers_from_bronze(materialize(rows, "sheet_bronze"))
+
+    def named(layer: DataFrame) -> DataFrame:
+        joined = layer.withColumnRenamed("doc_id", "sheet_id").join(sheets, "sheet_id")
+        rest = [c for c in layer.columns if c != "doc_id"]
+        return joined.select(F.col("workbook").alias("doc_id"), "sheet_index", "sheet_name", *rest)
+
+    silver = materialize(named(layers.silver).withColumn("source_file", lst.file_name(F.col("doc_id"))), "sheet_silver")
+    named(layers.bronze).write.parquet(f"{output_dir}/bronze")
+    writers.write_silver_json(silver, f"{output_dir}/silver_json")
+    writers.write_json(named(layers.gold), f"{output_dir}/gold_json")
+    pb.workbook_issues(stages, docs).write.parquet(f"{output_dir}/file_issues")
+    named(layers.issues).write.parquet(f"{output_dir}/issues")
+    return silver
+
+
+def store_bronze(listing: DataFrame, pdf_tables: DataFrame, store: LayerStore) -> DataFrame:
+    """Bronze of all latest supported documents, in place of what the store held of them; returns all it holds."""
+    latest = materialize(lst.scan_corpus(listing).filter("is_latest and format is not null"), "latest")
+    documents = latest.select(F.col("path").alias("doc_id"), "upload_id", "modified_at")
+    store.add(documents, {"bronze": pb.corpus_bronze(listing, pdf_tables)})
+    return store.read("bronze").select(writers.BRONZE_SCHEMA.names)
+
+
 def replay_equivalence(listing: DataFrame, pdf_tables: DataFrame, bronze_dir: str) -> DataFrame:
     """Run the corpus, store its bronze, rebuild from the stored bronze and list differing rows."""
     spark = listing.sparkSession
@@ -328,13 +412,19 @@ def silver_invariants_check(layers: Layers) -> DataFrame:
 BATCH_DOCUMENTS = 10_000
 
 
-def _ingest(store: LayerStore, documents: DataFrame, listing: DataFrame, pdf_tables: DataFrame) -> None:
+def _stage(documents: DataFrame, listing: DataFrame, pdf_tables: DataFrame, batches: int) -> tuple[DataFrame, DataFrame]:
+    """Lay out all file versions of ``documents`` by batch, so that each batch reads only its own part."""
+    number = F.pmod(F.xxhash64("path"), F.lit(batches)).cast("int")
+    paths = documents.select(F.col("doc_id").alias("path"))
+    versions = listing.join(paths, "path", "left_semi").withColumn("batch", number)
+    pieces = pdf_tables.join(versions.select("upload_id", "batch").distinct(), "upload_id")
+    return materialize(versions, "staged_files", ["batch"]), materialize(pieces, "staged_tables", ["batch"])
+
+
+def _ingest(store: LayerStore, documents: DataFrame, files: DataFrame, pdf_tables: DataFrame) -> None:
     """Write all layers of ``documents`` and commit them."""
-    files = listing.join(documents.select("upload_id"), "upload_id", "left_semi")
-    workbooks = lst.latest_supported(files).filter(F.col("format") != "pdf").select("upload_id", "path")
-    decoded = pb.decoded_workbooks(files, workbooks)
-    layers = layers_from_bronze(materialize(pb.corpus_bronze(files, pdf_tables, decoded=decoded), "ingest_bronze"))
-    quarantine = quarantine_bad_files(files, pdf_tables, decoded=decoded).withColumnRenamed("path", "doc_id")
+    read = read_versions(files, pdf_tables)
+    layers = layers_from_bronze(materialize(read.bronze(), "ingest_bronze"))
     store.add(
         documents,
         {
@@ -342,7 +432,7 @@ def _ingest(store: LayerStore, documents: DataFrame, listing: DataFrame, pdf_tab
             "silver": layers.silver,
             "gold": layers.gold,
             "issues": layers.issues,
-            "quarantine": quarantine,
+            "quarantine": read.quarantine().withColumnRenamed("path", "doc_id"),
         },
     )
 
@@ -350,17 +440,23 @@ def _ingest(store: LayerStore, documents: DataFrame, listing: DataFrame, pdf_tab
 def incremental_ingest(
     listing: DataFrame, pdf_tables: DataFrame, state_dir: str, batch_documents: int = BATCH_DOCUMENTS
 ) -> DataFrame:
-    """Process only file versions not processed before; replace changed documents in every layer.
+    """Process only documents with a version not processed before; replace them in every layer.
 
     Documents are processed in batches, and each batch is committed by itself. A run that stopped
     midway leaves its finished batches in place, and the next run goes on with the other documents.
+    Files are read from the listing once, however many batches there are.
     """
-    store = LayerStore(listing.sparkSession, state_dir)
+    spark = listing.sparkSession
+    store = LayerStore(spark, state_dir)
     latest = lst.scan_corpus(listing).filter("is_latest").select("upload_id", F.col("path").alias("doc_id"), "modified_at")
     todo = materialize(latest.join(store.commits().select("upload_id"), "upload_id", "left_anti"), "ingest_todo")
     batches = -(-todo.count() // batch_documents)
-    for number in range(batches):
-        documents = todo.filter(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == number)
-        with scratch_tables(listing.sparkSession):
-            _ingest(store, documents, listing, pdf_tables)
-    return store.read("silver") if not latest.isEmpty() else listing.sparkSession.createDataFrame([], writers.SILVER_SCHEMA)
+    if batches:
+        with scratch_tables(spark):
+            files, pieces = _stage(todo, listing, pdf_tables, batches)
+            for number in range(batches):
+                documents = todo.filter(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == number)
+                own = [rows.filter(F.col("batch") == number).drop("batch") for rows in (files, pieces)]
+                with scratch_tables(spark):
+                    _ingest(store, documents, *own)
+    return store.read("silver") if not latest.isEmpty() else spark.createDataFrame([], writers.SILVER_SCHEMA)

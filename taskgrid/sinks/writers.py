@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taskgrid.config import BRONZE_COLUMNS, FIELDS, PUBLISHED_NAMES, SILVER_COLUMNS
+from taskgrid.storage import materialize
 
 BOM = "\ufeff"
 
@@ -88,3 +91,20 @@ def publish_tasks(silver: DataFrame, gold: DataFrame, path: str) -> DataFrame:
 
 def write_json(df: DataFrame, path: str) -> None:
     df.write.option("ignoreNullFields", "false").json(path)
+
+
+def in_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows spread and sorted so that files written from them, read in name order, are in order of ``keys``."""
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
+def read_in_order(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Written JSON with ``pos``: each row's position, from 1, when all files are read in name order."""
+    part = [F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_block_start").alias("_start")]
+    # Ids grow within a task, which reads every block of a file from start to end.
+    rows = spark.read.schema(schema).json(path).select("*", *part).withColumn("_id", F.monotonically_increasing_id())
+    rows = materialize(rows, "rows_in_order")
+    blocks = rows.groupBy("_file", "_start").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("_file", "_start", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_offset"))
+    return rows.join(offsets, ["_file", "_start"]).select(*schema.names, (F.col("_id") + F.col("_offset") + 1).alias("pos"))

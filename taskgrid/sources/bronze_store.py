@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from taskgrid.config import FIELDS, STORED_NAMES
 
-ROWS_SCHEMA = "array<map<string,string>>"
 STORED_KEYS = [STORED_NAMES[f] for f in FIELDS]
 
 
@@ -18,13 +17,26 @@ def latest_bodies(store: DataFrame) -> DataFrame:
     ).select("file_path", F.col("_b.written_at").alias("written_at"), F.col("_b.body").alias("body"))
 
 
-def body_rows(body: str = "body") -> Column:
-    """A body's elements as maps of JSON values; null unless it is exactly one JSON array of objects."""
-    # In brackets, text after the array makes the whole invalid or adds elements.
-    wrapped = f"try_parse_json(concat('[', {body}, ']'))"
-    rows = F.expr(f"try_variant_get({wrapped}, '$[0]', 'array<map<string,variant>>')")
-    alone = F.expr(f"json_array_length(concat('[', {body}, ']')) = 1")
-    return F.when(alone & ~F.exists(rows, lambda row: row.isNull()), rows)
+#: What counts as JSON in a body: nothing beyond the standard.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_one_array(body: str = "body") -> Column:
+    """Whether a body is valid JSON that is exactly one array."""
+    # Text after the array makes the whole invalid, ends it early or adds elements.
+    whole = F.expr(f"json_array_length(concat('[', {body}, ',0]')) = 2")
+    return F.coalesce(whole & F.expr(f"json_array_length({body})").isNotNull(), F.lit(False))
+
+
+def read_objects(bodies: DataFrame, body: Column, value: str, name: str) -> DataFrame:
+    """Add ``name``: the objects of each body as maps to ``value``; null unless it is one array of objects.
+
+    Elements are read one by one, so only a single value is bound by a size limit, not the body.
+    """
+    # Inside an exploded array the text is parsed once, however often the result is used.
+    parsed = F.from_json(F.when(is_one_array(), body), f"array<map<string,{value}>>", STRICT)
+    read = bodies.select("*", F.explode(F.array(parsed)).alias(name))
+    return read.withColumn(name, F.when(~F.exists(name, lambda row: row.isNull()), F.col(name)))
 
 
 def quote_numbers(body: str = "body") -> Column:
@@ -42,9 +54,9 @@ def parse_bodies(bodies: DataFrame, doc_col: str = "file_path") -> DataFrame:
     A body that is not exactly one JSON array of objects gives no rows. A key holding JSON null is
     present; a number keeps its JSON text; keys outside the stored vocabulary are ignored.
     """
-    parsed = bodies.filter(body_rows().isNotNull()).select(
-        F.col(doc_col).alias("doc_id"), F.from_json(quote_numbers(), ROWS_SCHEMA).alias("_rows")
-    )
+    has_numbers = F.col("body").rlike(r'"\s*+:\s*+[-0-9\[{]')
+    text = F.when(has_numbers, quote_numbers()).otherwise(F.col("body"))
+    parsed = read_objects(bodies, text, "string", "_rows").select(F.col(doc_col).alias("doc_id"), "_rows")
     parsed = parsed.filter(F.size("_rows") > 0)
     keys = F.array_distinct(F.flatten(F.transform("_rows", lambda m: F.map_keys(m))))
     present = F.filter(F.array(*[F.lit(k) for k in STORED_KEYS]), lambda k: F.array_contains(keys, k))
@@ -75,21 +87,21 @@ def validate_bronze_store(store: DataFrame) -> DataFrame:
     unknown_key. n_rows is the element count when the body is an array. Of different bodies with the
     same file_path and written_at, the one with the first kind is reported.
     """
-    rows = body_rows()
-    alone = F.expr("json_array_length(concat('[', body, ']')) = 1 and try_parse_json(concat('[', body, ']')) is not null")
+    bodies = read_objects(store, F.col("body"), "variant", "rows").withColumn("alone", F.expr("json_array_length(concat('[', body, ',0]')) = 2"))
+    rows = F.col("rows")
     non_string = F.exists(
         rows, lambda m: F.exists(F.map_values(m), lambda x: ~F.schema_of_variant(x).isin("STRING", "VOID"))
     )
     known = F.array(*[F.lit(k) for k in STORED_KEYS])
     unknown = F.exists(rows, lambda m: F.exists(F.map_keys(m), lambda k: ~F.array_contains(known, k)))
     rank = (
-        F.when(~F.coalesce(alone, F.lit(False)), 0)
+        F.when(~F.coalesce("alone", F.lit(False)), 0)
         .when(rows.isNull(), 1)
         .when(non_string, 2)
         .when(unknown, 3)
     )
-    n_rows = F.when(alone, F.expr("json_array_length(body)").cast("bigint"))
-    found = store.select("file_path", "written_at", rank.alias("rank"), n_rows.alias("n_rows")).filter("rank is not null")
+    n_rows = F.when(F.col("alone"), F.expr("json_array_length(body)").cast("bigint"))
+    found = bodies.select("file_path", "written_at", rank.alias("rank"), n_rows.alias("n_rows")).filter("rank is not null")
     return (
         found.groupBy("file_path", "written_at")
         .agg(F.min(F.struct("rank", "n_rows")).alias("first"))

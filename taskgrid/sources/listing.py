@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,12 +19,11 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def file_format(path: Column) -> Column:
-    """Reader for a path by the lower-cased text after the last '.' of its file name; null if none."""
+def file_format(path: Column, formats: Iterable[str] = SUPPORTED_FORMATS) -> Column:
+    """A path's format: the lower-cased text after the last '.' of its file name; null if it isn't supported."""
     name = file_name(path)
     ext = F.lower(F.substring_index(name, ".", -1))
-    supported = F.create_map(*[x for k, v in SUPPORTED_FORMATS.items() for x in (F.lit(k), F.lit(v))])
-    return F.when(F.contains(name, F.lit(".")), F.try_element_at(supported, ext))
+    return F.when(F.contains(name, F.lit(".")) & ext.isin(list(formats)), ext)
 
 
 def distinct_versions(listing: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def distinct_versions(listing: DataFrame) -> DataFrame:
     return listing.select("upload_id", "path", "modified_at", "size_bytes").dropDuplicates(["upload_id"])
 
 
-def scan_corpus(listing: DataFrame, strict: bool = False) -> DataFrame:
+def scan_corpus(listing: DataFrame, strict: bool = False, formats: Iterable[str] = SUPPORTED_FORMATS) -> DataFrame:
     """Every file version with its reader format, file name and whether it is its path's latest."""
     v = distinct_versions(listing)
     w = Window.partitionBy("path").orderBy(F.col("modified_at").desc(), F.col("upload_id").desc())
@@ -38,7 +39,7 @@ def scan_corpus(listing: DataFrame, strict: bool = False) -> DataFrame:
         "upload_id",
         "path",
         file_name(F.col("path")).alias("source_file"),
-        file_format(F.col("path")).alias("format"),
+        file_format(F.col("path"), formats).alias("format"),
         "size_bytes",
         (F.row_number().over(w) == 1).alias("is_latest"),
         "modified_at",

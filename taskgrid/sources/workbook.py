@@ -1,8 +1,8 @@
-"""Workbook packages (.xlsx / .xlsm, Office Open XML) decoded on the executors.
+"""Workbook packages (.xlsx / .xlsm, Office Open XML) as long-form records.
 
-Only the opening of the package runs in Python: ``mapInArrow`` unzips each file and streams its
-sheets' XML into long-form records (one per stored cell, merged range, or unreadable part). Every
-later step (merging, stringifying, header search, mapping) is a Spark operator.
+Only the opening of the package runs in Python: it is unzipped and its sheets' XML becomes one record
+per stored cell, merged range, or unreadable part, row by row, so memory doesn't grow with a sheet's
+length. Every later step (merging, stringifying, header search, mapping) is a Spark operator.
 """
 
 from __future__ import annotations
@@ -31,6 +31,13 @@ DECODED_SCHEMA = (
     "max_row int, max_col int, detail string"
 )
 
+#: The columns of DECODED_SCHEMA with their Arrow types.
+RECORD_FIELDS = [
+    ("upload_id", "int64"), ("rec", "string"), ("sheet_index", "int32"), ("sheet_name", "string"), ("row_idx", "int32"),
+    ("col_idx", "int32"), ("kind", "string"), ("text", "string"), ("number", "float64"), ("time", "timestamp[us]"),
+    ("max_row", "int32"), ("max_col", "int32"), ("detail", "string"),
+]
+
 # Built-in number formats that display dates or times.
 BUILTIN_DATE_FORMATS = set(range(14, 23)) | set(range(27, 37)) | set(range(45, 48)) | set(range(50, 59))
 EPOCH_1900 = datetime(1899, 12, 30)
@@ -153,12 +160,16 @@ def _date_styles(z, path) -> set[int]:
     return out
 
 
-def _sheet_records(uid, index, name, data: bytes, shared, date_styles, date1904):
+def _sheet_records(index, name, part, shared, date_styles, date1904):
     """Yield cell and merge records of one worksheet part."""
     max_row = max_col = -1
     next_row = 0
-    for _, elem in ET.iterparse(io.BytesIO(data), events=("end",)):
+    rows = None
+    for event, elem in ET.iterparse(part, events=("start", "end")):
         tag = _local(elem.tag)
+        if event == "start":
+            rows = elem if tag == "sheetData" else rows
+            continue
         if tag == "row":
             r = elem.get("r")
             row = int(r) - 1 if r else next_row
@@ -193,7 +204,7 @@ def _sheet_records(uid, index, name, data: bytes, shared, date_styles, date1904)
                 elif t == "b":
                     kind, text = "boolean", "True" if v.strip() in ("1", "true") else "False"
                 elif t == "d":
-                    kind, text = "date", v
+                    kind = "date"
                     time = datetime.fromisoformat(v.strip().rstrip("Z"))
                 else:
                     if v.strip() == "":
@@ -203,73 +214,46 @@ def _sheet_records(uid, index, name, data: bytes, shared, date_styles, date1904)
                     style = int(c.get("s") or 0)
                     if style in date_styles:
                         kind, time = "date", serial_to_datetime(number, date1904)
+                        text = number = None
                     else:
                         kind = "number"
                 max_row, max_col = max(max_row, row), max(max_col, col)
-                yield dict(upload_id=uid, rec="cell", sheet_index=index, sheet_name=name, row_idx=row,
+                yield dict(rec="cell", sheet_index=index, sheet_name=name, row_idx=row,
                            col_idx=col, kind=kind, text=text, number=number, time=time)
-            elem.clear()
+            # Rows that were read are dropped from their parent too.
+            (rows if rows is not None else elem).clear()
         elif tag == "mergeCell":
             ref = elem.get("ref") or ""
             a, _, b = ref.partition(":")
             r0, c0 = parse_ref(a)
             r1, c1 = parse_ref(b or a)
-            yield dict(upload_id=uid, rec="merge", sheet_index=index, sheet_name=name,
+            yield dict(rec="merge", sheet_index=index, sheet_name=name,
                        row_idx=min(r0, r1), col_idx=min(c0, c1), max_row=max(r0, r1), max_col=max(c0, c1))
-    yield dict(upload_id=uid, rec="sheet", sheet_index=index, sheet_name=name, max_row=max_row, max_col=max_col)
+    yield dict(rec="sheet", sheet_index=index, sheet_name=name, max_row=max_row, max_col=max_col)
 
 
-def decode_workbook(uid: int, content: bytes):
-    """All records of one package; an unreadable package or sheet gives an 'error' record."""
+def read_workbook(content: bytes):
+    """All records of one package; an unreadable package or sheet gives an 'error' record.
+
+    The error of a sheet may come after some of its records, which then don't count.
+    """
     try:
         z = zipfile.ZipFile(io.BytesIO(content))
         sheets, shared_path, styles_path, date1904 = _workbook_parts(z)
         shared = _shared_strings(z, shared_path)
         date_styles = _date_styles(z, styles_path)
     except Exception as exc:  # any failure to open the package makes the whole file unreadable
-        yield dict(upload_id=uid, rec="error", detail=f"package: {type(exc).__name__}: {exc}")
+        yield dict(rec="error", detail=f"package: {type(exc).__name__}: {exc}")
         return
     if not sheets:
-        yield dict(upload_id=uid, rec="error", detail="package has no sheets")
+        yield dict(rec="error", detail="package has no sheets")
         return
     for index, (name, part) in enumerate(sheets):
         try:
-            records = list(_sheet_records(uid, index, name, z.read(part), shared, date_styles, date1904))
+            yield from _sheet_records(index, name, z.open(part), shared, date_styles, date1904)
         except Exception as exc:  # one unreadable sheet is reported, other sheets still count
-            yield dict(upload_id=uid, rec="error", sheet_index=index, sheet_name=name,
+            yield dict(rec="error", sheet_index=index, sheet_name=name,
                        detail=f"sheet: {type(exc).__name__}: {exc}")
-            continue
-        yield from records
-
-
-def _decode_batches(batches):
-    import pyarrow as pa
-
-    fields = [
-        ("upload_id", pa.int64()), ("rec", pa.string()), ("sheet_index", pa.int32()), ("sheet_name", pa.string()),
-        ("row_idx", pa.int32()), ("col_idx", pa.int32()), ("kind", pa.string()), ("text", pa.string()),
-        ("number", pa.float64()), ("time", pa.timestamp("us")), ("max_row", pa.int32()), ("max_col", pa.int32()),
-        ("detail", pa.string()),
-    ]
-    schema = pa.schema(fields)
-    names = [f[0] for f in fields]
-    for batch in batches:
-        ids = batch.column("upload_id").to_pylist()
-        contents = batch.column("content").to_pylist()
-        out = []
-        for uid, content in zip(ids, contents):
-            for rec in decode_workbook(uid, content or b""):
-                out.append(rec)
-                if len(out) >= 8192:
-                    yield pa.RecordBatch.from_pylist([{n: r.get(n) for n in names} for r in out], schema=schema)
-                    out = []
-        if out:
-            yield pa.RecordBatch.from_pylist([{n: r.get(n) for n in names} for r in out], schema=schema)
-
-
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """files: (upload_id, content) -> decoded records (cells, merges, sheets, errors)."""
-    return files.select("upload_id", "content").mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
 def cells_of(decoded: DataFrame) -> DataFrame:

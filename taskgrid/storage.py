@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,16 +39,19 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/taskgrid/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh Parquet folder under the checkpoint folder and read it back."""
+def materialize(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to a fresh Parquet folder under the checkpoint folder and read it back.
+
+    Readers that filter by a column of ``partition_by`` read only that part."""
     path = work_path(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
-    for made in _open_scopes:
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    for made in _open_scopes.get():
         made.append(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path) if partition_by else df.sparkSession.read.parquet(path)
 
 
-_open_scopes: list[list[str]] = []
+# The blocks that are open in the running thread, so that jobs side by side keep each other's tables.
+_open_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("open_scopes", default=())
 
 
 @contextmanager
@@ -57,11 +61,11 @@ def scratch_tables(spark: SparkSession) -> Iterator[None]:
     DataFrames built inside can't be read afterwards, so write results before the block ends.
     """
     made: list[str] = []
-    _open_scopes.append(made)
+    before = _open_scopes.set((*_open_scopes.get(), made))
     try:
         yield
     finally:
-        _open_scopes[:] = [s for s in _open_scopes if s is not made]
+        _open_scopes.reset(before)
         for name in made:
             path = spark._jvm.org.apache.hadoop.fs.Path(name)
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

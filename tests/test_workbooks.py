@@ -53,7 +53,7 @@ def listing(spark):
 
 def test_decoder_kinds_and_merges():
     data = build_xlsx([("S", _task_sheet())], merges={0: ["C4:C5"]})
-    recs = list(wb.decode_workbook(7, data))
+    recs = list(wb.read_workbook(data))
     cells = {(r["row_idx"], r["col_idx"]): r for r in recs if r["rec"] == "cell"}
     assert cells[(3, 4)]["kind"] == "date" and cells[(3, 4)]["time"] == datetime(2025, 12, 9)
     assert cells[(4, 3)]["kind"] == "boolean" and cells[(4, 3)]["text"] == "True"
