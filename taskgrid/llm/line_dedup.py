@@ -49,25 +49,28 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Remove boilerplate lines from the texts of ``docs`` (doc_id, source, text, ...).
 
-    Returns all rows and columns, with ``text`` cleaned, plus ``n_removed`` lines. Lines are compared
+    Returns all rows and columns, with ``text`` cleaned, plus ``n_removed`` lines, which replaces a column
+    of that name. Lines are compared
     without outer white space; those without a word stay. Each boilerplate line stays once, in the
     document with the smallest doc_id, so text that was copied whole isn't lost. A document may end
     up empty. Null texts stay null. Rows without a source don't add to a line's spread; rows without
-    doc_id keep their text. Repeated rows are cleaned alike.
+    doc_id keep their text. Each row is cleaned by itself, also where unlike texts share a doc_id; repeated
+    rows are cleaned alike.
     """
+    row = F.xxhash64("doc_id", "source", "text")
     body = F.btrim("line", F.lit(" \t\n\x0b\f\r"))
     lines = materialize(
         docs.filter("doc_id is not null")
-        .select("doc_id", "source", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+        .select("doc_id", "source", row.alias("row"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .filter(body != "")
-        .select("source", F.xxhash64(body).alias("key"), F.struct("doc_id", "at").alias("place")),
+        .select("source", F.xxhash64(body).alias("key"), F.struct("doc_id", "row", "at").alias("place")),
         "lines",
     )
     spread = widespread_lines(lines, min_sites)
     removed = (
         lines.join(spread, "key")
         .filter(F.col("place") != F.col("first"))
-        .groupBy(F.col("place.doc_id").alias("of_doc"))
+        .groupBy(F.col("place.row").alias("of_row"))
         .agg(F.collect_set("place.at").alias("removed"))
     )
     removed_at = F.coalesce(removed["removed"], F.array().cast("array<int>"))
@@ -76,8 +79,8 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     cleaned = F.when(F.size(removed_at) == 0, docs["text"]).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")
     )
-    return docs.join(removed, docs["doc_id"] == removed["of_doc"], "left").select(
-        *(cleaned.alias("text") if c == "text" else docs[c] for c in docs.columns),
+    return docs.join(removed, row == removed["of_row"], "left").select(
+        *(cleaned.alias("text") if c == "text" else docs[c] for c in docs.columns if c != "n_removed"),
         F.size(removed_at).alias("n_removed"),
     )
 

@@ -110,8 +110,8 @@ def host_verdicts(measured: DataFrame) -> DataFrame:
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Judge each document of ``docs`` (doc_id, source, text): one row per input row.
 
-    ``base_failed``: too short or too repetitive. ``kept``: passes these and the symbol rule, and its
-    host isn't rejected. Null texts count as empty and fail. Documents without a source are judged by
+    ``base_failed``: too short or too repetitive. ``kept``: passes these, and its host isn't rejected;
+    the other rules count towards the host alone. Null texts count as empty and fail. Documents without a source are judged by
     their own text alone. Repeated rows are judged alike, and each counts for its host.
     """
     limits = {k: v for k, v in globals().items() if k.isupper() and isinstance(v, int | float)}
@@ -127,7 +127,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         "n_dup_lines",
         "n_repeat_words",
         base_failed.alias("base_failed"),
-        (~base_failed & ~F.col("symbols") & ~F.coalesce("host_rejected", F.lit(False))).alias("kept"),
+        (~base_failed & ~F.coalesce("host_rejected", F.lit(False))).alias("kept"),
         "source",
         "host_rejected",
     )

@@ -1,10 +1,10 @@
 """Filters URLs by host and path rules, and by the templates that paths of a host follow.
 
-Rules decide the URLs they fit. For the others, each host's paths are generalised to templates: a
-segment that makes up too small a share of its place stays as a wildcard. URLs decided by rules are
-the labels: a template's share of blocked URLs is its impurity. Sibling branches of a host whose
-shares don't differ statistically are merged. Shares are smoothed towards the same template on all
-hosts, and these towards the share of all URLs; templates over ``MAX_BLOCKED`` are rejected.
+Rules decide the URLs they fit. For the others, each host's paths form a tree that grows from its root:
+below each branch, segments with enough URLs become branches of their own, and the others share a
+wildcard. URLs decided by rules are the labels: a template's share of blocked URLs is its impurity.
+Sibling branches whose shares don't differ statistically are merged. Shares are smoothed towards one
+half, so a template needs evidence from its own host; templates over ``MAX_BLOCKED`` are rejected.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from taskgrid.llm.ordering import broadcast_if_small
 from taskgrid.storage import materialize
 
 #: Rules in the form host/path with their verdicts; they fit the host and all its subdomains.
@@ -24,10 +25,10 @@ RULES = (
     ("net/es/", "block"),
     ("net/fr/", "block"),
 )
-#: A segment stays as it is if it makes up this share of its host's URLs with a segment there.
-MIN_SHARE = 0.01
-#: ... and at least so many of them.
-MIN_URLS = 3
+#: A segment with so many URLs below its parent is a branch.
+MIN_URLS = 10
+#: What lies below this many segments counts as one last segment.
+MAX_LEVELS = 16
 #: Labelled URLs that the smoothing counts as much as.
 PRIOR_URLS = 10.0
 MAX_BLOCKED = 0.8
@@ -60,37 +61,31 @@ def split_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
 
 
 def add_templates(urls: DataFrame) -> DataFrame:
-    """Replace each URL's variable segments by wildcards: adds ``template``."""
-    segments = urls.select("host", F.posexplode("segments").alias("place", "segment"))
-    counts = segments.groupBy("host", "place", "segment").count()
-    places = counts.groupBy("host", "place").agg(F.sum("count").alias("all"))
-    fixed = (
-        counts.join(places, ["host", "place"])
-        .filter(F.col("count") >= F.greatest(MIN_SHARE * F.col("all"), F.lit(MIN_URLS)))
-        .groupBy("host")
-        .agg(F.collect_set(F.concat_ws("/", "place", "segment")).alias("fixed"))
-    )
-    known = F.coalesce("fixed", F.array().cast("array<string>"))
-    general = F.transform(
-        "segments", lambda s, i: F.when(F.array_contains(known, F.concat_ws("/", i, s)), s).otherwise("*")
-    )
-    return urls.join(fixed, "host", "left").withColumn("template", F.array_join(general, "/")).drop("fixed", "segments")
+    """Replace each URL's variable segments by wildcards: adds ``template``.
+
+    Each round grows all trees by one level. It ends where no branch has a frequent segment below it.
+    """
+    deep = F.array_append(F.slice("segments", 1, MAX_LEVELS), F.array_join(F.slice("segments", MAX_LEVELS + 1, 2**31 - 1), "/"))
+    segments = F.when(F.size("segments") > MAX_LEVELS, deep).otherwise(F.col("segments"))
+    grown = urls.withColumns({"segments": segments, "branch": F.array().cast("array<string>")})
+    for level in range(MAX_LEVELS + 1):
+        here = F.get("segments", F.lit(level))
+        counts = grown.groupBy("host", "branch", here.alias("segment")).count()
+        frequent = materialize(counts.filter((F.col("count") >= MIN_URLS) & F.col("segment").isNotNull()).drop("count"), "branches")
+        if frequent.isEmpty():
+            break
+        same = (grown["host"] == frequent["host"]) & (grown["branch"] == frequent["branch"]) & (here == F.col("segment"))
+        step = F.when(here.isNotNull(), F.array_append(grown["branch"], F.coalesce("segment", F.lit("*")))).otherwise(grown["branch"])
+        joined = grown.join(broadcast_if_small(frequent), same, "left")
+        grown = materialize(joined.select(*(grown[c] for c in grown.columns if c != "branch"), step.alias("branch")), "url_branches")
+    rest = F.array_repeat(F.lit("*"), F.size("segments") - F.size("branch"))
+    return grown.withColumn("template", F.array_join(F.concat("branch", rest), "/")).drop("segments", "branch")
 
 
 def reject_templates(urls: DataFrame) -> DataFrame:
     """The templates of each host (host, template) whose smoothed share of blocked URLs is too high."""
     blocked = F.sum((F.col("fits.verdict") == "block").cast("double"))
-    stats = materialize(
-        urls.groupBy("host", "template").agg(
-            F.count("fits").alias("labelled"), F.coalesce(blocked, F.lit(0.0)).alias("blocked")
-        ),
-        "template_stats",
-    )
-    labelled, bad = stats.agg(F.sum("labelled"), F.sum("blocked")).first()
-    overall = bad / labelled if labelled else 0.0
-    everywhere = stats.groupBy("template").agg(
-        ((F.sum("blocked") + PRIOR_URLS * overall) / (F.sum("labelled") + PRIOR_URLS)).alias("prior")
-    )
+    stats = urls.groupBy("host", "template").agg(F.count("fits").alias("labelled"), F.coalesce(blocked, F.lit(0.0)).alias("blocked"))
     # Siblings differ only in their last fixed segment.
     siblings = Window.partitionBy("host", F.regexp_replace("template", r"[^/*]+((?:/\*)*)$", "*$1"))
     n, pooled_n = F.col("labelled"), F.sum("labelled").over(siblings)
@@ -103,8 +98,8 @@ def reject_templates(urls: DataFrame) -> DataFrame:
         F.when(alike, pooled_n).otherwise(n).alias("n"),
         F.when(alike, pooled * pooled_n).otherwise(F.col("blocked")).alias("bad"),
     )
-    share = (F.col("bad") + PRIOR_URLS * F.col("prior")) / (F.col("n") + PRIOR_URLS)
-    return merged.join(everywhere, "template").filter(share > MAX_BLOCKED).select("host", "template")
+    share = (F.col("bad") + PRIOR_URLS / 2) / (F.col("n") + PRIOR_URLS)
+    return merged.filter(share > MAX_BLOCKED).select("host", "template")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
@@ -116,7 +111,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     """
     urls = materialize(add_templates(split_urls(pages, rules)), "url_templates")
     rejected = reject_templates(urls).withColumn("rejected", F.lit("block"))
-    return urls.join(rejected, ["host", "template"], "left").select(
+    return urls.join(broadcast_if_small(rejected), ["host", "template"], "left").select(
         "page_id",
         "host",
         "path",

@@ -74,6 +74,42 @@ def test_bad_host_takes_its_documents_along(spark):
     assert kept == {1000 + i for i in range(200)}
 
 
+def test_host_verdicts_equal_plain_ones(spark):
+    rng = np.random.default_rng(2)
+    rows = []
+    for host in range(12):
+        # Every other host is spoilt by one kind of fault, which grows with its number.
+        for _ in range(int(rng.integers(1, 60))):
+            bad = rng.random() < host / 12
+            text = prose(len(rows), 60) + (" #" * 20 if host % 3 == 0 else "\nsame" * 90 if host % 3 == 1 else "") * bad
+            rows.append((len(rows), text if host % 3 < 2 or not bad else "few words", f"h{host}"))
+    found = quality_rules.judge_quality(spark.createDataFrame([*rows, (None, "#" * 90, None)], "doc_id bigint, text string, source string"))
+    got = {r.source: r.host_rejected for r in found.collect() if r.source}
+
+    def failures(text):
+        words, lines = text.split(), [line for line in text.split("\n") if line.strip()]
+        windows = list(zip(words, words[1:], words[2:], strict=False))
+        repeated = {i + j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(3)}
+        symbols = len(re.findall(r"[#*$%&|<>]", text))
+        return len(words) < 50, 2 * len(repeated) > len(words), symbols > 0.1 * len(words), len(lines) - len(set(lines)) > 0.3 * len(lines)
+
+    hosts = {}
+    for _, text, host in rows:
+        hosts.setdefault(host, []).append(failures(text))
+    sizes = np.array([len(f) for f in hosts.values()])
+    rates = np.array([np.mean(f, axis=0) for f in hosts.values()])
+    expected = np.zeros(len(hosts), bool)
+    for rate in rates.T:
+        mean = rate.mean()
+        if mean:
+            spread = max(rate.var() - mean * (1 - mean) * (1 / sizes).mean(), 1e-9)
+            weight = np.clip(mean * (1 - mean) / spread - 1, 1, 1000)
+            expected |= (rate * sizes + mean * weight) / (sizes + weight) > 0.5
+    assert got == dict(zip(hosts, expected.tolist(), strict=True)) and 0 < expected.sum() < len(hosts)
+    # A document is rejected for its own faults only if they are the basic ones.
+    assert all(r.kept == (not r.base_failed and not r.host_rejected) for r in found.filter("source is not null").collect())
+
+
 def test_archive_round_trip(spark, tmp_path):
     long = "<p>" + "größe\r\n\r\nWARC/1.1 " * 80
     pages = [(1, "http://a/x y", long), (2, None, long), (9, "http://b", long), (3, "u", None), (4, "u", "short"), (5, "v", "short")]
@@ -214,6 +250,19 @@ def test_boilerplate_lines(spark):
     assert line_dedup.remove_boilerplate(docs.filter("false")).count() == 0
 
 
+def test_lines_at_the_limit_and_rows_that_share_an_id(spark):
+    rng = np.random.default_rng(6)
+    # Line k stands on k sites, on some of them several times.
+    lines = [(k, site) for k in range(1, 12) for site in range(k) for _ in range(int(rng.integers(1, 4)))]
+    rows = [(i % 20, f"own {i}\n line {k} \nend {i}", f"s{site}") for i, (k, site) in enumerate(lines)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    cleaned = [r.text for r in line_dedup.remove_boilerplate(docs, min_sites=7).collect()]
+    assert sorted(t.split("\n")[0] for t in cleaned) == sorted(f"own {i}" for i in range(len(rows)))
+    for k in range(1, 12):
+        count = sum(f" line {k} " in t.split("\n") for t in cleaned)
+        assert count == (1 if k >= 7 else sum(line == k for line, _ in lines))
+
+
 def test_url_verdicts(spark):
     urls = {
         "http://A.Example.com/en/1?q=/x": ("a.example.com", "/en/1", "example.com/en/", "block"),
@@ -237,6 +286,42 @@ def test_templates_learn_from_rules(spark):
     assert {(r.template.split("/")[0], r.verdict) for r in found.collect()} == {("buy", "block"), ("read", "allow")}
 
 
+def test_templates_are_trees_from_the_root(spark):
+    rng = np.random.default_rng(8)
+    segments = ["a", "b", "c", "rare", "x y"]
+    paths = [[segments[i] for i in rng.choice(5, rng.integers(0, 5), p=[0.4, 0.3, 0.2, 0.02, 0.08])] for _ in range(700)]
+    paths += [["deep"] * 40] * 12 + [[], ["*"]]
+
+    def grow(members, branch, level):
+        below = [m for m in members if len(paths[m]) > level]
+        for m in members:
+            if len(paths[m]) <= level:
+                yield m, "/".join(branch)
+        counts = {}
+        for m in below:
+            counts.setdefault(paths[m][level], []).append(m)
+        rare = [m for same in counts.values() if len(same) < 10 for m in same]
+        for segment, same in [*((s, v) for s, v in counts.items() if len(v) >= 10), ("*", rare)]:
+            yield from grow(same, [*branch, segment], level + 1) if same else ()
+
+    urls = [(i, f"http://h{i % 2}.org/" + "/".join(path)) for i, path in enumerate(paths)]
+    found = {r.page_id: r.template for r in url_templates.judge_urls(spark.createDataFrame(urls, "page_id bigint, url string")).collect()}
+    paths = [[*p[:16], "/".join(p[16:])] if len(p) > 16 else p for p in paths]
+    expected = {m: t for host in range(2) for m, t in grow([i for i in range(len(paths)) if i % 2 == host], [], 0)}
+    differing = {m for m in found if found[m] != expected[m]}
+    # Six deep paths a host are too few for a branch.
+    assert not differing, [(paths[m], found[m], expected[m]) for m in list(differing)[:3]]
+
+
+def test_rules_of_one_host_do_not_reach_others(spark):
+    urls = [f"http://www{i % 9}.example.com/en/{i}" for i in range(300)] + [f"http://other.org/en/{i}" for i in range(300)]
+    pages = spark.createDataFrame([*enumerate(urls), (0, None), (0, None)], "page_id bigint, url string")
+    found = url_templates.judge_urls(pages)
+    assert found.filter("host = 'other.org' and verdict = 'block'").isEmpty()
+    assert found.filter("host = ''").count() == 2
+    assert url_templates.judge_urls(pages.filter("false")).isEmpty()
+
+
 def test_benchmark_items(spark, docs):
     items = [(0, prose(50, 30)), (1, prose(51, 12)), (2, None), (3, " "), (4, "tiny item"), (0, prose(52, 40))]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
