@@ -14,10 +14,10 @@ from taskgrid.config import BUILTIN_PROFILES, DECIMAL_INDEX, DOTTED_CODE, FIELDS
 from taskgrid.functions.text import normalize_header
 from taskgrid.functions.text import unwrap_text as unwrap
 from taskgrid.layer_store import LayerStore
-from taskgrid.operators import layout, outline, reports, tree
+from taskgrid.operators import layout, outline, reports, similar_tasks, tree
 from taskgrid.operators.headers import HeaderRules
-from taskgrid.operators.similar_tasks import match_tasks
 from taskgrid.plans import bronze as pb
+from taskgrid.plans import citations
 from taskgrid.plans import corpus as pc
 from taskgrid.plans.silver import annotate, deliverable_coverage as coverage_of, quality_issues as issues_of
 from taskgrid.plans.silver import bronze_to_silver as silver_of
@@ -470,7 +470,25 @@ def unit_task_lists(spark, d):
 
 def match_tasks_across_plans(spark, d):
     """For each task the most similar one of another document."""
-    return match_tasks(_corpus_tasks(spark, d))
+    return similar_tasks.match_tasks(_corpus_tasks(spark, d))
+
+
+def shared_work(spark, d):
+    """Tasks by which several documents assign the same work, and where these disagree."""
+    return similar_tasks.shared_work(_corpus_tasks(spark, d))
+
+
+def cite_values(spark, d):
+    """Every value of every task with its place in the source."""
+    return citations.cite_values(*pc.annotated_with_places(_listing(spark, d), _pdf_tables(spark, d)))
+
+
+def report_plan_errors(spark, d):
+    """Every document's errors with their places, written in order of documents so that one can be read alone."""
+    path = work_path(spark, "plan_errors")
+    errors = citations.cite_issues(*pc.annotated_with_places(_listing(spark, d), _pdf_tables(spark, d)))
+    writers.in_order(errors, ["doc_id", "row_ord"]).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def task_history(spark, d):

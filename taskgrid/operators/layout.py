@@ -130,7 +130,8 @@ def merge_fragments(rows: DataFrame) -> DataFrame:
     A row is a fragment when it maps at least one identifier field and all of them are empty,
     and it is not the document's first row. Each fragment joins the nearest earlier anchor: its
     non-empty values are appended after a line break to a non-empty anchor value, or set it.
-    ``row_ord`` numbers the anchors 1..n. Needs ``pos`` from concat_pieces.
+    ``row_ord`` numbers the anchors 1..n; ``places`` lists the page, tbl and grid row of the anchor, then of
+    its fragments. Needs ``pos`` from concat_pieces.
     """
     present = F.col("present_fields")
     has_ident = F.lit(False)
@@ -144,7 +145,8 @@ def merge_fragments(rows: DataFrame) -> DataFrame:
         rows, ["upload_id"], ["page", "tbl", "row_idx"], ~F.col("_frag"), "row_ord",
         position_col="page", rows_per_block=PAGE_BLOCK,
     )
-    parts = F.sort_array(F.collect_list(F.struct("pos", *FIELDS)))
+    place = F.struct("page", "tbl", F.col("row_idx").cast("int").alias("row"))
+    parts = F.sort_array(F.collect_list(F.struct("pos", place.alias("place"), *FIELDS)))
     aggs = [F.min_by(F.struct(*FIELDS), F.col("pos")).alias("_anchor"), parts.alias("_parts"),
             F.count(F.lit(1)).alias("_n"), F.first("present_fields").alias("present_fields")]
     g = rows.groupBy("upload_id", "row_ord").agg(*aggs)
@@ -154,7 +156,8 @@ def merge_fragments(rows: DataFrame) -> DataFrame:
         cols.append(
             F.when((F.col("_n") > 1) & (F.size(vals) > 0), F.array_join(vals, "\n")).otherwise(F.col("_anchor")[f]).alias(f)
         )
-    return g.select("upload_id", F.col("row_ord").cast("bigint").alias("row_ord"), *cols)
+    places = F.transform("_parts", lambda part: part["place"]).alias("places")
+    return g.select("upload_id", F.col("row_ord").cast("bigint").alias("row_ord"), *cols, places)
 
 
 def pdf_present_fields(accepted: DataFrame) -> DataFrame:
@@ -236,7 +239,9 @@ def find_header_row(text_cells: DataFrame, rules: headers.HeaderRules = headers.
 
 
 def sheet_records(text_cells: DataFrame, header: DataFrame) -> DataFrame:
-    """Rows below the header row mapped to fields; rows whose mapped cells are all empty vanish."""
+    """Rows below the header row mapped to fields; rows whose mapped cells are all empty vanish.
+
+    ``places`` holds each row's place in its sheet, in the form that merge_fragments gives."""
     mapped = header.select(*CELL_KEY, "header_row", "present_fields", F.explode("mapping").alias("col_idx", "field"))
     c = text_cells.join(mapped, [*CELL_KEY, "col_idx"], "inner").filter(
         (F.col("row_idx") > F.col("header_row")) & non_empty("text_out")
@@ -245,6 +250,8 @@ def sheet_records(text_cells: DataFrame, header: DataFrame) -> DataFrame:
         F.first("present_fields").alias("present_fields"),
         *[F.max(F.when(F.col("field") == F.lit(f), F.col("text_out"))).alias(f) for f in FIELDS],
     )
+    place = F.struct(F.lit(0).alias("page"), F.lit(0).alias("tbl"), F.col("row_idx").cast("int").alias("row"))
+    g = g.withColumn("places", F.array(place))
     return running_count(g, CELL_KEY, ["row_idx"], F.lit(True), "row_ord", position_col="row_idx")
 
 

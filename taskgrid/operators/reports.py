@@ -45,6 +45,11 @@ def _units(cell: str) -> F.Column:
     return F.array_distinct(F.filter(names, lambda n: n != ""))
 
 
+def named_units(column: str) -> F.Column:
+    """The units that a column names, separated by commas, semicolons or line breaks."""
+    return _units(compose(F.regexp_replace(column, "[,;\r]", "\n")))
+
+
 def unit_task_lists(silver: DataFrame) -> DataFrame:
     """One row for each unit, role (lead or support) and task.
 

@@ -51,9 +51,9 @@ class FileVersions:
     pdf: pb.PdfStages
     sheets: pb.WorkbookStages
 
-    def bronze(self) -> DataFrame:
-        """Bronze rows of the latest version of each document."""
-        columns = writers.BRONZE_SCHEMA.names
+    def bronze(self, more: Sequence[str] = ()) -> DataFrame:
+        """Bronze rows of the latest version of each document; ``more`` may ask for ``places``."""
+        columns = [*writers.BRONZE_SCHEMA.names, *more]
         rows = [stage.rows.filter("is_latest").select(columns) for stage in (self.pdf, self.sheets)]
         return rows[0].unionByName(rows[1])
 
@@ -158,6 +158,12 @@ def write_layers(layers: Layers, output_dir: str) -> None:
     layers.issues.write.parquet(os.path.join(output_dir, "issues"))
 
 
+def annotated_with_places(listing: DataFrame, pdf_tables: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Annotated bronze rows of the corpus, and the places of each row in its source."""
+    read = materialize(read_versions(listing, pdf_tables, latest_only=True).bronze(["places"]), "placed_bronze")
+    return annotate(read.drop("places")), read.select("doc_id", "row_ord", "places")
+
+
 def replay_from_bronze(store: DataFrame, output_dir: str | None = None) -> Layers:
     """Stored bronze -> silver, gold and issues, without opening any source file."""
     bronze = materialize(replay_bronze(store), "replayed_bronze")
