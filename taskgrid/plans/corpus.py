@@ -150,12 +150,24 @@ def run_folder(spark: SparkSession, folder: str, pdf_tables: DataFrame, **option
     return run_corpus(listing, pieces, **options)
 
 
+def write_tasks(layers: Layers, output_dir: str) -> None:
+    """Write silver (CSV and JSON) and gold (JSON) in source order, and the issues.
+
+    Read in name order, the files give documents by id, and each one's rows as in its source. The layers
+    are stored on the way, so that later readers don't compute them again.
+    """
+    layers.silver = materialize(layers.silver, "silver")
+    layers.gold = materialize(reports.nest_groups(layers.silver), "gold")
+    silver = writers.in_order(layers.silver, ["doc_id", "row_ord"])
+    writers.write_silver_csv(silver, os.path.join(output_dir, "silver_csv"))
+    writers.write_silver_json(silver, os.path.join(output_dir, "silver_json"))
+    writers.write_json(writers.in_order(layers.gold, ["doc_id", "group_ord", "part"]), os.path.join(output_dir, "gold_json"))
+    layers.issues.write.parquet(os.path.join(output_dir, "issues"))
+
+
 def write_layers(layers: Layers, output_dir: str) -> None:
     writers.write_bronze(layers.bronze, os.path.join(output_dir, "bronze"))
-    writers.write_silver_csv(layers.silver, os.path.join(output_dir, "silver_csv"))
-    writers.write_silver_json(layers.silver, os.path.join(output_dir, "silver_json"))
-    writers.write_json(layers.gold, os.path.join(output_dir, "gold_json"))
-    layers.issues.write.parquet(os.path.join(output_dir, "issues"))
+    write_tasks(layers, output_dir)
 
 
 def annotated_with_places(listing: DataFrame, pdf_tables: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -169,19 +181,15 @@ def replay_from_bronze(store: DataFrame, output_dir: str | None = None) -> Layer
     bronze = materialize(replay_bronze(store), "replayed_bronze")
     layers = layers_from_bronze(bronze)
     if output_dir:
-        writers.write_silver_csv(layers.silver, os.path.join(output_dir, "silver_csv"))
-        writers.write_silver_json(layers.silver, os.path.join(output_dir, "silver_json"))
-        writers.write_json(layers.gold, os.path.join(output_dir, "gold_json"))
-        layers.issues.write.parquet(os.path.join(output_dir, "issues"))
+        write_tasks(layers, output_dir)
     return layers
 
 
 def replay_folder(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
     """Rebuild silver and gold from a folder of stored bronze files, whatever their size.
 
-    A document's id is its file's path below the folder. Silver (``silver_json``) and gold (``gold_json``)
-    are written in source order; ``unreadable`` lists the files that can't be replayed. Returns silver as
-    written, with ``pos``, its position over all files.
+    A document's id is its file's path below the folder. The layers are written by write_tasks; ``unreadable``
+    lists the files that can't be replayed. Returns silver as written, with ``pos``, its position over all files.
     """
     files = add_contents(list_folder(spark, folder))
     store = files.select(
@@ -189,10 +197,7 @@ def replay_folder(spark: SparkSession, folder: str, output_dir: str) -> DataFram
     )
     validate_bronze_store(store).filter(F.col("kind").isin("invalid_json", "not_array")).write.parquet(f"{output_dir}/unreadable")
     layers = layers_from_bronze(materialize(parse_bodies(store), "replayed_bronze"))
-    silver = materialize(layers.silver, "silver")
-    writers.write_silver_json(writers.in_order(silver, ["doc_id", "row_ord"]), f"{output_dir}/silver_json")
-    gold = materialize(reports.nest_groups(silver), "gold")
-    writers.write_json(writers.in_order(gold, ["doc_id", "group_ord", "part"]), f"{output_dir}/gold_json")
+    write_tasks(layers, output_dir)
     return writers.read_in_order(spark, f"{output_dir}/silver_json", writers.SILVER_SCHEMA)
 
 

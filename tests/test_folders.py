@@ -65,6 +65,8 @@ def test_run_on_a_folder_with_a_reader_of_its_own(spark, tmp_path):
     got = sorted((r.doc_id, r.task_code, r.title, r.lead_unit, r.support_unit, r.source_file) for r in layers.silver.collect())
     rows = [("1", "Việc A", "Sở X", "Sở Y"), ("2", "Việc B", "Sở Z", None)]
     assert got == [(f"/{n}", *row, os.path.basename(n)) for n in ("_a.xlsx", "b/c.bars") for row in rows]
+    written = writers.read_in_order(spark, f"{out}/silver_json", writers.SILVER_SCHEMA).orderBy("pos").collect()
+    assert [(r.doc_id, r.row_ord) for r in written] == [(doc_id, int(code)) for doc_id, code, *_ in got]
     bad = {r.path: r.kind for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert bad == {"/broken.bars": "unreadable_file", "/d.doc": "unsupported_format", "/e.xlsm": "empty_file"}
 
