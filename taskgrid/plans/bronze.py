@@ -124,7 +124,7 @@ def workbook_stages(
     merges = wb.merges_of(decoded).join(chosen.select(*keys), keys, "left_semi")
     filled = layout.fill_merged_cells(cells, merges)
     text = materialize(layout.cells_to_text(filled), "workbook_text")
-    header = layout.find_header_row(text, rules)
+    header = materialize(layout.find_header_row(text, rules), "workbook_headers")
     records = layout.sheet_records(text, header)
     rows = records.join(docs.withColumnRenamed("path", "doc_id"), "upload_id")
     return WorkbookStages(decoded, chosen, filled, text, header, rows, _bronze_select(rows))
