@@ -176,6 +176,29 @@ def task_page_range(accepted: DataFrame) -> DataFrame:
 CELL_KEY = ["upload_id", "sheet_index"]
 
 
+def _ranges_with_values(cells: DataFrame, merges: DataFrame) -> DataFrame:
+    """Merged ranges with the value ``_v`` of their top-left cell (null where it is empty)."""
+    anchor = cells.select(
+        *CELL_KEY, F.col("row_idx").alias("min_row"), F.col("col_idx").alias("min_col"),
+        F.struct("kind", "text", "number", "time").alias("_v"),
+    )
+    return merges.join(anchor, [*CELL_KEY, "min_row", "min_col"], "left")
+
+
+def _overlay(cells: DataFrame, positions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Cells with the covered ``positions`` in place of their own values; ``extra`` columns depend on the column.
+
+    Where ranges overlap, the one whose top-left cell comes first in reading order wins.
+    """
+    place = [*CELL_KEY, "row_idx", "col_idx"]
+    covered = positions.groupBy(*place).agg(
+        F.min_by(F.struct("_v", *extra), F.struct("min_row", "min_col")).alias("_first")
+    ).select(*place, "_first.*")
+    own = cells.join(covered, place, "left_anti")
+    filled = covered.filter(F.col("_v").isNotNull()).select(*place, "_v.*", *extra)
+    return own.select(*place, "kind", "text", "number", "time", *extra).unionByName(filled)
+
+
 def fill_merged_cells(cells: DataFrame, merges: DataFrame) -> DataFrame:
     """Every position of a merged range takes the top-left cell's value and kind.
 
@@ -183,23 +206,36 @@ def fill_merged_cells(cells: DataFrame, merges: DataFrame) -> DataFrame:
     keep their own value. One row per position with a value after filling. Where ranges overlap, the
     one whose top-left cell comes first in reading order wins.
     """
-    anchor = cells.select(
-        *CELL_KEY, F.col("row_idx").alias("min_row"), F.col("col_idx").alias("min_col"),
-        F.struct("kind", "text", "number", "time").alias("_v"),
-    )
-    covered = (
-        merges.join(anchor, [*CELL_KEY, "min_row", "min_col"], "left")
+    positions = (
+        _ranges_with_values(cells, merges)
         .withColumn("row_idx", F.explode(F.sequence("min_row", "max_row")))
         .withColumn("col_idx", F.explode(F.sequence("min_col", "max_col")))
-        .groupBy(*CELL_KEY, "row_idx", "col_idx")
-        .agg(F.min_by(F.struct("_v"), F.struct("min_row", "min_col")).alias("_first"))
-        .select(*CELL_KEY, "row_idx", "col_idx", "_first._v")
     )
-    own = cells.join(covered, [*CELL_KEY, "row_idx", "col_idx"], "left_anti")
-    filled = covered.filter(F.col("_v").isNotNull()).select(
-        *CELL_KEY, "row_idx", "col_idx", "_v.kind", "_v.text", "_v.number", "_v.time"
+    return _overlay(cells, positions)
+
+
+def fill_top_rows(cells: DataFrame, merges: DataFrame, n_rows: int = SHEET_HEADER_SCAN) -> DataFrame:
+    """fill_merged_cells for the first ``n_rows`` rows of each sheet, however far its ranges reach down."""
+    top = merges.filter(F.col("min_row") < n_rows).withColumn("max_row", F.least("max_row", F.lit(n_rows - 1)))
+    return fill_merged_cells(cells.filter(F.col("row_idx") < n_rows), top)
+
+
+def fill_mapped_columns(cells: DataFrame, merges: DataFrame, header: DataFrame) -> DataFrame:
+    """fill_merged_cells below each sheet's header row, for its mapped columns only.
+
+    A range gives at most one cell for each of its rows and field, however wide it is. Adds the ``field``
+    of each cell and the sheet's ``present_fields``.
+    """
+    mapped = header.select(*CELL_KEY, "header_row", "present_fields", F.explode("mapping").alias("col_idx", "field"))
+    below = F.greatest("min_row", F.col("header_row") + 1)
+    positions = (
+        _ranges_with_values(cells, merges)
+        .join(mapped, CELL_KEY)
+        .filter(F.col("col_idx").between(F.col("min_col"), F.col("max_col")) & (F.col("max_row") > F.col("header_row")))
+        .withColumn("row_idx", F.explode(F.sequence(below, "max_row")))
     )
-    return own.select(*CELL_KEY, "row_idx", "col_idx", "kind", "text", "number", "time").unionByName(filled)
+    own = cells.join(mapped, [*CELL_KEY, "col_idx"]).filter(F.col("row_idx") > F.col("header_row"))
+    return _overlay(own, positions, ("field", "present_fields"))
 
 
 def cells_to_text(cells: DataFrame) -> DataFrame:
@@ -238,14 +274,11 @@ def find_header_row(text_cells: DataFrame, rules: headers.HeaderRules = headers.
     ).select(*CELL_KEY, "_h.header_row", "_h.mapping", F.col("_h.fields").alias("present_fields"))
 
 
-def sheet_records(text_cells: DataFrame, header: DataFrame) -> DataFrame:
-    """Rows below the header row mapped to fields; rows whose mapped cells are all empty vanish.
+def sheet_records(mapped_cells: DataFrame) -> DataFrame:
+    """Text cells of fill_mapped_columns as one row of fields each; rows without any text vanish.
 
     ``places`` holds each row's place in its sheet, in the form that merge_fragments gives."""
-    mapped = header.select(*CELL_KEY, "header_row", "present_fields", F.explode("mapping").alias("col_idx", "field"))
-    c = text_cells.join(mapped, [*CELL_KEY, "col_idx"], "inner").filter(
-        (F.col("row_idx") > F.col("header_row")) & non_empty("text_out")
-    )
+    c = mapped_cells.filter(non_empty("text_out"))
     g = c.groupBy(*CELL_KEY, "row_idx").agg(
         F.first("present_fields").alias("present_fields"),
         *[F.max(F.when(F.col("field") == F.lit(f), F.col("text_out"))).alias(f) for f in FIELDS],

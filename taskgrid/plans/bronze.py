@@ -75,8 +75,8 @@ def pdf_to_bronze(listing: DataFrame, pdf_tables: DataFrame) -> DataFrame:
 class WorkbookStages:
     decoded: DataFrame
     chosen: DataFrame
+    #: All cells with merged ranges filled in full.
     filled: DataFrame
-    text: DataFrame
     header: DataFrame
     #: Bronze rows with upload_id and the other columns of the documents.
     rows: DataFrame
@@ -105,6 +105,16 @@ def choose_sheets(decoded: DataFrame, docs: DataFrame) -> DataFrame:
     ).select("upload_id", "sheet_index", "sheet_name", "max_row", "max_col")
 
 
+def read_task_sheets(cells: DataFrame, merges: DataFrame, rules: HeaderRules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
+    """The header row of each sheet that has one, and the records below it.
+
+    Merged ranges are filled only where headers are looked for and in the columns that a header maps.
+    """
+    top = layout.cells_to_text(layout.fill_top_rows(cells, merges))
+    header = materialize(layout.find_header_row(top, rules), "sheet_headers")
+    return header, layout.sheet_records(layout.cells_to_text(layout.fill_mapped_columns(cells, merges, header)))
+
+
 def workbook_stages(
     listing: DataFrame,
     docs: DataFrame | None = None,
@@ -122,12 +132,10 @@ def workbook_stages(
     keys = ["upload_id", "sheet_index"]
     cells = wb.cells_of(decoded).join(chosen.select(*keys), keys, "left_semi")
     merges = wb.merges_of(decoded).join(chosen.select(*keys), keys, "left_semi")
-    filled = layout.fill_merged_cells(cells, merges)
-    text = materialize(layout.cells_to_text(filled), "workbook_text")
-    header = materialize(layout.find_header_row(text, rules), "workbook_headers")
-    records = layout.sheet_records(text, header)
+    header, records = read_task_sheets(cells, merges, rules)
     rows = records.join(docs.withColumnRenamed("path", "doc_id"), "upload_id")
-    return WorkbookStages(decoded, chosen, filled, text, header, rows, _bronze_select(rows))
+    filled = layout.fill_merged_cells(cells, merges)
+    return WorkbookStages(decoded, chosen, filled, header, rows, _bronze_select(rows))
 
 
 def workbook_issues(stages: WorkbookStages, docs: DataFrame) -> DataFrame:
@@ -166,9 +174,8 @@ def survey_sheets(decoded: DataFrame, docs: DataFrame, rules: HeaderRules = DEFA
     """
     keys = layout.CELL_KEY
     merges = wb.merges_of(decoded)
-    text = materialize(layout.cells_to_text(layout.fill_merged_cells(wb.cells_of(decoded), merges)), "sheet_text")
-    header = materialize(layout.find_header_row(text, rules), "sheet_headers")
-    rows = layout.sheet_records(text, header).groupBy(*keys).agg(F.count("*").alias("n"))
+    header, records = read_task_sheets(wb.cells_of(decoded), merges, rules)
+    rows = records.groupBy(*keys).agg(F.count("*").alias("n"))
     ranges = merges.groupBy(*keys).agg(
         F.sort_array(F.collect_set(F.struct("min_row", "min_col", "max_row", "max_col"))).alias("ranges")
     )

@@ -82,6 +82,25 @@ def test_workbook_to_bronze(spark, listing):
     assert list(rows[0]["present_fields"]) == ["seq_no", "title", "lead_unit", "support_unit", "deadline"]
 
 
+def test_wide_merges_cost_no_more_than_their_rows(spark):
+    # The last range covers 16,384 columns and 30,000 rows; only mapped columns of it are filled.
+    sheet = {**_task_sheet(), (9, 0): ("s", "chung")}
+    ranges = ["A1:XFD1", "C4:C5", "D5:E6", "E6:F7", "A10:XFD30009"]
+    data = build_xlsx([("S", sheet)], merges={0: ranges})
+    listing = spark.createDataFrame([(1, "/a.xlsx", datetime(2025, 1, 1), len(data), data)], LISTING_SCHEMA)
+    stages = pb.workbook_stages(listing)
+    rows = [tuple(r) for r in stages.bronze.filter("row_ord <= 5").orderBy("row_ord").select(
+        "seq_no", "title", "lead_unit", "support_unit", "deadline").collect()]
+    assert rows == [
+        ("1", "Việc A", "Đơn vị X", "Đơn vị Y", "09/12/2025"),
+        ("2.0", "Việc B", "Đơn vị X", "True", "True"),
+        ("3", "Việc C", None, "True", "True"),
+        ("chung",) * 5,
+        ("chung",) * 5,
+    ]
+    assert stages.bronze.count() == 3 + 30_000
+
+
 def test_quarantine(spark, listing):
     tables = spark.createDataFrame([], "upload_id bigint, page int, tbl int, bbox array<double>, grid array<array<string>>")
     got = {r["upload_id"]: r["kind"] for r in pc.quarantine_bad_files(listing, tables).collect()}
