@@ -14,7 +14,7 @@ from taskgrid.config import BUILTIN_PROFILES, DECIMAL_INDEX, DOTTED_CODE, FIELDS
 from taskgrid.functions.text import normalize_header
 from taskgrid.functions.text import unwrap_text as unwrap
 from taskgrid.layer_store import LayerStore
-from taskgrid.operators import layout, outline, reports, similar_tasks, tree
+from taskgrid.operators import column_fields, layout, outline, reports, similar_tasks, tree
 from taskgrid.operators.headers import HeaderRules
 from taskgrid.plans import bronze as pb
 from taskgrid.plans import citations
@@ -161,6 +161,15 @@ def unmapped_header_texts(spark, d):
     )
 
 
+def suggest_column_fields(spark, d):
+    """The field that each table column's contents suggest; likely task tables that were missed are also written."""
+    accepted = _accepted(spark, d)
+    found = column_fields.suggest_column_fields(layout.filter_table_shape(_pieces(spark, d)), accepted)
+    found = materialize(found, "column_fields")
+    column_fields.likely_task_tables(found, accepted).write.parquet(work_path(spark, "missed_task_tables"))
+    return found
+
+
 # ---------------------------------------------------------------- workbooks
 
 
