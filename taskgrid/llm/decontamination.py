@@ -2,9 +2,10 @@
 
 A document window as long as an item can only be similar to it if they share a shingle, so windows
 are laid wherever a shingle of an item stands in a text, in line with its place in the item. Each
-window gets a SimHash fingerprint, which is compared with those of all items sent. Items whose
-fingerprint differs in at most ``RADIUS`` bits count as found if the weighted similarity of their
-shingles, each weighing as often as it occurs, is ``MIN_SIMILARITY`` or more.
+window gets a SimHash fingerprint, whose blocks are looked up in an index of the items' blocks: of two
+fingerprints within ``RADIUS`` bits, some block differs in no more than its even share of them. Items
+within the radius count as found if the weighted similarity of their shingles, each weighing as often
+as it occurs, is ``MIN_SIMILARITY`` or more.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: Wide enough for nearly all windows that are just similar enough.
 RADIUS = 19
+#: Fingerprints are cut into blocks of one byte.
+BLOCKS = 8
 #: Items sent to the executors at once; more items take further passes over the documents.
 ITEMS_PER_PASS = 5_000
 
@@ -37,6 +40,25 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+class BlockIndex:
+    """Finds the fingerprints within ``radius`` bits of a given one."""
+
+    def __init__(self, fingerprints: np.ndarray, radius: int):
+        self.fingerprints, self.radius = fingerprints, radius
+        values = np.arange(256, dtype=np.uint8)
+        near = np.bitwise_count(values[:, None] ^ values) <= radius // BLOCKS
+        blocks = fingerprints.view(np.uint8).reshape(-1, BLOCKS)
+        # For each block and each value of it, one bit per fingerprint: whether its own block is near.
+        self.near = np.stack([np.packbits(near[:, blocks[:, b]], axis=1) for b in range(BLOCKS)])
+
+    def find(self, fingerprint: np.uint64) -> np.ndarray:
+        """Positions of the fingerprints within the radius, in ascending order."""
+        own = np.array([fingerprint], np.uint64).view(np.uint8)
+        met = np.bitwise_or.reduce(self.near[np.arange(BLOCKS), own])
+        found = np.flatnonzero(np.unpackbits(met, count=len(self.fingerprints)))
+        return found[np.bitwise_count(self.fingerprints[found] ^ fingerprint) <= self.radius]
+
+
 class ItemIndex:
     """Benchmark items by shingle, and their fingerprints."""
 
@@ -62,7 +84,7 @@ class ItemIndex:
             order = np.argsort(keys, kind="stable")
             keys, first = np.unique(keys[order], return_index=True)
             self.by_size[int(size)] = KeyIndex(keys), np.append(first, len(order)), items[order], places[order]
-        self.fingerprints = majority_bits(np.concatenate(own), np.array([len(s) for s in own]))
+        self.blocks = BlockIndex(majority_bits(np.concatenate(own), np.array([len(s) for s in own])), RADIUS)
 
     def windows(self, words: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Start and length of each window that shares a shingle of ``size`` words with an item."""
@@ -80,10 +102,6 @@ class ItemIndex:
         starts = np.clip(at - places[entry], left, np.maximum(left, right - lengths))
         return tuple(np.unique(np.stack([starts, np.minimum(lengths, right - starts)]), axis=1))
 
-    def near_items(self, fingerprint: np.ndarray) -> np.ndarray:
-        """Items whose fingerprint differs in at most RADIUS bits."""
-        return np.flatnonzero(np.bitwise_count(self.fingerprints ^ fingerprint) <= RADIUS)
-
     def search(self, words: np.ndarray, owner: np.ndarray) -> dict[tuple[int, int], tuple[float, int, int]]:
         """The best window of each (text, item) found: its similarity, start and length in words."""
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
@@ -91,7 +109,7 @@ class ItemIndex:
             shingles = shingle_hashes(words, size)
             for start, length in zip(*self.windows(words, owner, size), strict=True):
                 own = shingles[start : start + length - size + 1]
-                items = self.near_items(majority_bits(own, np.array([len(own)]))[0])
+                items = self.blocks.find(majority_bits(own, np.array([len(own)]))[0])
                 items = items[self.sizes[items] == size]
                 counts = Counter(own.tolist()) if len(items) else None
                 for item in items:

@@ -342,6 +342,19 @@ def test_benchmark_items(spark, docs):
     assert decontamination.find_benchmark_items(mixed, benchmark.filter("false")).count() == 0
 
 
+@pytest.mark.parametrize("radius", [0, 2, 7, 8, 19, 64])
+def test_block_index_finds_all_within_the_radius(radius):
+    rng = np.random.default_rng(radius)
+    centres = rng.integers(0, 1 << 63, 5, np.uint64)
+    # Each centre with 0 to 39 changed bits, and repeated fingerprints.
+    changes = [sum(1 << int(b) for b in rng.choice(64, n % 40, replace=False)) for n in range(300)]
+    prints = np.concatenate([centres[np.arange(300) % 5] ^ np.array(changes, np.uint64), centres, centres])
+    index = decontamination.BlockIndex(prints, radius)
+    for centre in centres:
+        expected = [i for i, p in enumerate(prints) if (int(p) ^ int(centre)).bit_count() <= radius]
+        assert index.find(centre).tolist() == expected
+
+
 def test_items_at_the_least_similarity_are_found(spark):
     # 49 words have 45 shingles. Other last words change five of them: 40 of 50 are shared.
     items = [[f"w{n}" for n in np.random.default_rng(i).integers(0, 10**9, 49)] for i in range(400)]
