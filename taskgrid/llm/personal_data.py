@@ -40,8 +40,6 @@ GENERATORS = (
     ),
     Pattern("phone_local", r"(?<![0-9+])\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}(?![0-9])"),
 )
-#: Most distinct spans that the trees learn from: those with the smallest hash.
-TRAINING_SPANS = 20_000
 #: Share of real ones that held-out spans above a threshold must reach.
 PRECISION = 0.95
 #: Fewer held-out spans than this don't set a threshold.
@@ -124,22 +122,23 @@ def score_spans(spans: DataFrame) -> DataFrame:
     Without both real and false examples nothing is added.
     """
     featured = _add_features(spans)
-    order = F.xxhash64("value", "before", "after")
     # Copied documents repeat their spans; each one counts once.
     distinct = featured.filter("checked").dropDuplicates(["value", "before", "after", "kind"])
-    labelled = distinct.select(*FEATURES, F.col("strict").cast("double").alias("label"), order.alias("order"))
-    sample = materialize(labelled.orderBy("order").limit(TRAINING_SPANS), "labelled_spans").coalesce(1)
-    held_out = F.pmod("order", F.lit(5)) == 0
+    held_out = F.pmod(F.xxhash64("value", "before", "after"), F.lit(5)) == 0
+    labelled = distinct.select(*FEATURES, F.col("strict").cast("double").alias("label"), held_out.alias("held_out"))
+    # All spans count; those with the same features are one example that weighs as much as all of them.
+    examples = labelled.groupBy(labelled.columns).agg(F.count("*").cast("double").alias("weight"))
+    examples = materialize(examples, "labelled_spans")
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    training = rows.transform(sample.filter(~held_out))
+    training = rows.transform(examples.filter("not held_out"))
     if training.select("label").distinct().count() < 2:
         return spans.withColumn("extra", F.lit(False)).withColumn("score", F.lit(0.0))
-    model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=1).fit(training)
+    model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=1, weightCol="weight").fit(training)
     score = F.get(vector_to_array("probability"), F.lit(1))
     bins = (
-        model.transform(rows.transform(sample.filter(held_out)))
+        model.transform(rows.transform(examples.filter("held_out")))
         .groupBy("kind_number", F.floor(score * 20).alias("bin"))
-        .agg(F.count("*").alias("n"), F.sum("label").alias("real"))
+        .agg(F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("real"))
         .collect()
     )
     # For each span that fails its check, so many others pass it by chance.

@@ -436,8 +436,7 @@ def test_card_numbers_side_by_side(spark):
     assert not any(s.base or s.kind != "card" for spans in found.values() for s in spans)
 
 
-def test_copied_spans_do_not_fill_the_sample(spark, monkeypatch):
-    monkeypatch.setattr(personal_data, "TRAINING_SPANS", 200)
+def test_copied_spans_do_not_fill_the_sample(spark):
     rows = [(card_number(i), "paid by card ", " today", "card", True, True) for i in range(90)]
     rows += [("9" + card_number(i, valid=False)[1:], "order no. ", "_x shipped", "card", False, True) for i in range(90)]
     rows.append((card_number(100), "paid by card ", " today", "card_part", False, False))
@@ -447,6 +446,23 @@ def test_copied_spans_do_not_fill_the_sample(spark, monkeypatch):
     assert personal_data.score_spans(copied).filter("extra").count() == 1
 
 
+def test_trees_learn_from_all_spans(spark):
+    # Made-up numbers; the false ones all have greater hashes than the 25,000 real ones.
+    number = F.lpad(F.col("id").cast("string"), 15, "0")
+    kinds = {"real": ("4", "paid by card ", " today"), "false": ("9", "order no. ", "_x shipped")}
+    spans = {
+        name: spark.range(60_000).select(
+            F.concat(F.lit(first), number).alias("value"), F.lit(before).alias("before"), F.lit(after).alias("after"),
+            F.lit("card").alias("kind"), F.lit(name == "real").alias("strict"), F.lit(True).alias("checked"),
+        )
+        for name, (first, before, after) in kinds.items()
+    }
+    order = F.xxhash64("value", "before", "after")
+    real, false = spans["real"].filter(order < 0).limit(25_000), spans["false"].filter(order > 0).limit(2_000)
+    part = spans["real"].limit(1).withColumns({"kind": F.lit("card_part"), "strict": F.lit(False), "checked": F.lit(False)})
+    assert personal_data.score_spans(real.union(false).union(part)).filter("extra").count() == 1
+
+
 def test_secrets_are_scanned_once(spark, docs, tmp_path):
     ledger = str(tmp_path / "ledger")
     rows = [(100 + i, t) for i, t in enumerate(SECRET)] + [(200, SECRET[0])]
