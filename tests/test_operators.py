@@ -6,6 +6,7 @@ from taskgrid.config import BUILTIN_PROFILES, FIELDS, NUMBER_LETTER, Profile
 from taskgrid.functions.paths import absolute_path
 from taskgrid.functions.text import normalize_header, unwrap_text
 from taskgrid.operators import layout, outline
+from taskgrid.plans import silver
 from taskgrid.plans.silver import annotate, quality_issues, silver_from_annotated
 
 BRONZE = "doc_id string, row_ord bigint, present_fields array<string>, " + ", ".join(f"{f} string" for f in FIELDS)
@@ -179,3 +180,19 @@ def test_ancestry_ends_for_chains_and_loops(spark):
     got = {tuple(r) for r in reports.task_ancestry_closure(silver).collect()}
     chain = {("d", i, j, i - j) for i in range(6) for j in range(i)}
     assert got == chain | {("e", 1, 2, 1), ("e", 2, 1, 1), ("e", 1, 1, 2), ("e", 2, 2, 2)}
+
+
+def test_paths_are_found_without_the_other_fields(spark, monkeypatch):
+    rows = [("a", i, {"source_code": code, "title": code, "lead_unit": unit}) for i, (code, unit) in enumerate([("1", "x"), ("1.1", ""), ("1.1.1", None)])]
+    written = {}
+
+    def write(df, name):
+        written[name] = df.columns
+        return df.localCheckpoint()
+
+    monkeypatch.setattr(silver, "materialize", write)
+    found = annotate(bronze_rows(spark, rows, ["source_code", "title", "lead_unit"])).orderBy("row_ord").collect()
+    assert "title" not in written["paths"]
+    assert [(r.path, r.lead_unit, r.group_title_raw, r.raw_lead_unit) for r in found] == [
+        (["1"], "x", "1", "x"), (["1", "1"], "x", "1", ""), (["1", "1", "1"], "x", "1", None)
+    ]
