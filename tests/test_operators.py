@@ -196,3 +196,18 @@ def test_paths_are_found_without_the_other_fields(spark, monkeypatch):
     assert [(r.path, r.lead_unit, r.group_title_raw, r.raw_lead_unit) for r in found] == [
         (["1"], "x", "1", "x"), (["1", "1"], "x", "1", ""), (["1", "1", "1"], "x", "1", None)
     ]
+
+
+def test_annotated_rows_are_written_without_what_follows_from_other_columns(spark):
+    rows = [(1, "1", "Group"), (2, "1.1", "Task"), (3, "1.1", "Copy")]
+    rows = [("a", n, {"source_code": code, "title": title, "lead_unit": "A"}) for n, code, title in rows]
+    b = bronze_rows(spark, rows, ["source_code", "title", "lead_unit"])
+    found = annotate(b)
+    written = spark.read.parquet(*found.inputFiles()).columns
+    assert not {"present_fields", "raw_title", "task_code", "profile"} & set(written)
+    assert [(r.task_code, r.orig_path, r.raw_title) for r in found.orderBy("row_ord").collect()] == [
+        ("1", ["1"], "Group"), ("1.1a", ["1", "1"], "Task"), ("1.1b", ["1", "1"], "Copy"),
+    ]
+    few = annotate(b, columns=["row_ord", "path"])
+    assert spark.read.parquet(*few.inputFiles()).columns == ["row_ord", "path"]
+    assert [r.path for r in few.orderBy("row_ord").collect()] == [["1"], ["1", "1a"], ["1", "1b"]]
