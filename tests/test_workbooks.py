@@ -3,7 +3,10 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from taskgrid.operators import layout
+from taskgrid.operators.headers import HeaderRules, read_headers
 from taskgrid.plans import bronze as pb
 from taskgrid.plans import corpus as pc
 from taskgrid.sources import workbook as wb
@@ -105,3 +108,17 @@ def test_quarantine(spark, listing):
     tables = spark.createDataFrame([], "upload_id bigint, page int, tbl int, bbox array<double>, grid array<array<string>>")
     got = {r["upload_id"]: r["kind"] for r in pc.quarantine_bad_files(listing, tables).collect()}
     assert got == {2: "no_task_table", 3: "unreadable_file", 4: "empty_file", 5: "unsupported_format"}
+
+
+def test_headers_and_texts_are_read_once(spark, listing):
+    stages = pb.workbook_stages(listing)
+    # Turning numbers into text runs in Python, so it must not be repeated in the steps after it.
+    assert "ArrowEvalPython" not in stages.rows._jdf.queryExecution().executedPlan().toString()
+    cell = "struct<row_idx:int,col_idx:int,text:string>"
+    top = spark.createDataFrame([], f"upload_id bigint, sheet_index int, row_idx int, col_idx int, text_out string, cells array<{cell}>")
+    rules = HeaderRules({"title": ["made-up header"]}, ["title"])
+
+    def uses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("made-up header")
+
+    assert 0 < uses(layout.find_header_row(top.drop("cells"), rules)) <= uses(read_headers(top, F.col("cells"), rules))
