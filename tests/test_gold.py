@@ -30,3 +30,12 @@ def test_gold_holds_every_task(spark, data_dir):
         for g in firsts:
             ords = [ro for gg, _, ro in items if gg == g]
             assert ords == sorted(ords)
+
+
+def test_groups_without_title_or_code_and_in_parts(spark):
+    rows = [("a", 1, None, "1"), ("a", 2, "T", None), ("a", 3, None, "1"), ("a", 4, "T", None), ("a", 5, None, "1"), ("b", 1, None, None)]
+    silver = spark.createDataFrame(rows, "doc_id string, row_ord bigint, group_title string, group_code string")
+    gold = nest_groups(silver, part_tasks=2).select("doc_id", "group_ord", "part", "group_title", "group_code", "data.row_ord")
+    assert sorted(map(tuple, gold.collect()), key=lambda g: g[:3]) == [
+        ("a", 1, 0, None, "1", [1, 3]), ("a", 1, 1, None, "1", [5]), ("a", 2, 0, "T", None, [2, 4]), ("b", 1, 0, None, None, [1]),
+    ]
