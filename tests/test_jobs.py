@@ -1,5 +1,6 @@
 """Jobs over one small stored plan, made up for the test, with results worked out by hand."""
 
+import glob
 import json
 from datetime import datetime
 
@@ -7,6 +8,7 @@ import pytest
 
 from taskgrid import jobs
 from taskgrid.plans import corpus as pc
+from taskgrid.storage import checkpoint_dir
 
 DOC = "data/bronze/plan.json"
 ROWS = [
@@ -90,6 +92,14 @@ def test_lost_and_dangling_rows_are_reported(spark, folder):
     assert rows_of(pc.silver_invariants_check(layers), "row_ord", "kind") == [(2, "lost_row"), (3, "dangling_parent")]
 
 
+def test_check_leaves_unread_texts_behind(spark, folder):
+    stored = glob.glob(f"{checkpoint_dir(spark)}/taskgrid/annotated-*")
+    assert jobs.silver_invariants_check(spark, folder).isEmpty()
+    (new,) = set(glob.glob(f"{checkpoint_dir(spark)}/taskgrid/annotated-*")) - set(stored)
+    rows = spark.read.parquet(new)
+    assert rows.count() == len(ROWS) and rows.filter("title is not null").isEmpty()
+
+
 def test_laws_hold_on_stored_plans(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     bronze = {(r["doc_id"], r["row_ord"]): r for r in jobs.replay_bronze(spark, folder).collect()}
