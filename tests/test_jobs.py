@@ -8,6 +8,7 @@ import pytest
 
 from taskgrid import jobs
 from taskgrid.plans import corpus as pc
+from taskgrid.sinks import writers
 from taskgrid.storage import checkpoint_dir
 
 DOC = "data/bronze/plan.json"
@@ -92,6 +93,23 @@ def test_lost_and_dangling_rows_are_reported(spark, folder):
     assert rows_of(pc.silver_invariants_check(layers), "row_ord", "kind") == [(2, "lost_row"), (3, "dangling_parent")]
 
 
+def test_differing_tasks(spark):
+    def tasks(*rows):
+        empty = dict.fromkeys(writers.SILVER_SCHEMA.names)
+        return spark.createDataFrame([{**empty, "doc_id": "a", **row} for row in rows], writers.SILVER_SCHEMA)
+
+    first = tasks({"row_ord": 1, "note": ""}, {"row_ord": 2, "title": "x"}, {"row_ord": 3}, {"row_ord": 4, "title": "x", "source_file": "a"})
+    again = tasks({"row_ord": 1}, {"row_ord": 2, "note": "x"}, {"row_ord": 4, "title": "x"}, {"row_ord": 5})
+    found = pc.differing_tasks(first, again)
+    assert rows_of(found, "row_ord", "side") == [(1, "different"), (2, "different"), (3, "first_only"), (5, "replay_only")]
+
+
+def test_replay_check_stores_annotated_rows_once(spark, data_dir):
+    stored = glob.glob(f"{checkpoint_dir(spark)}/taskgrid/annotated-*")
+    assert jobs.replay_equivalence(spark, f"{data_dir}/sf0.001").isEmpty()
+    assert len(glob.glob(f"{checkpoint_dir(spark)}/taskgrid/annotated-*")) == len(stored) + 1
+
+
 def test_check_leaves_unread_texts_behind(spark, folder):
     stored = glob.glob(f"{checkpoint_dir(spark)}/taskgrid/annotated-*")
     assert jobs.silver_invariants_check(spark, folder).isEmpty()
