@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,3 +54,19 @@ def test_a_stopped_run_keeps_its_finished_batches(spark, data_dir, monkeypatch):
     full = pc.run_corpus(listing, tables)
     assert sorted(got.collect()) == sorted(full.silver.collect())
     assert store.read("bronze").count() == full.bronze.count()
+
+
+def test_batches_are_processed_side_by_side(spark, data_dir, monkeypatch, tmp_path):
+    d = os.path.join(data_dir, "sf0.001")
+    listing = spark.read.parquet(os.path.join(d, "source_files.parquet"))
+    tables = spark.read.parquet(os.path.join(d, "pdf_tables.parquet"))
+    documents = listing.select("path").distinct().count()
+    both = threading.Barrier(2, timeout=60)
+
+    def ingest(store, batch, files, pieces):
+        both.wait()
+        store.add(batch, {"silver": batch.select("doc_id")})
+
+    monkeypatch.setattr(pc, "_ingest", ingest)
+    got = pc.incremental_ingest(listing, tables, str(tmp_path / "state"), batch_documents=-(-documents // 2))
+    assert got.count() == documents
